@@ -9,7 +9,9 @@ NULL for values that do not decrypt.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +34,9 @@ def encrypt_hex(c: Column, key: str) -> Column:
     sealed = F.aes_encrypt(c, k, F.lit("CBC"), F.lit("PKCS"), k)
     # aes_encrypt puts the IV first; the stored form holds only the cipher text.
     return F.upper(F.hex(F.substring(sealed, 17, 1 << 30)))
+
+
+def decrypt_columns(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Decrypt the named hex-encoded columns of ``df`` in place, keeping column order."""
+    wanted = set(columns)
+    return df.select(*[decrypt_hex(F.col(c), key).alias(c) if c in wanted else F.col(c) for c in df.columns])

@@ -421,3 +421,27 @@ FROM transactions
 WHERE transaction_type = 'Purchase Order'
   AND date_last_modified >= TIMESTAMP '1900-01-01 00:00:00'
 """
+
+LOCATIONS_SNAPSHOT_SQL = """
+SELECT 1::BIGINT AS RunID,
+       CAST(location_id AS VARCHAR) AS location_id,
+       CAST(parent_id AS VARCHAR) AS parent_id,
+       translate(name, chr(10) || chr(13), '  ') AS name,
+       translate(address, chr(10) || chr(13), '  ') AS address,
+       translate(isinactive, chr(10) || chr(13), '  ') AS isinactive,
+       strftime(date_last_modified, '%Y-%m-%d %H:%M:%S') AS date_last_modified
+FROM locations
+WHERE date_last_modified >= TIMESTAMP '1900-01-01 00:00:00'
+"""
+
+TAX_ITEMS_SNAPSHOT_SQL = """
+SELECT 1::BIGINT AS RunID,
+       CAST(entry_id AS VARCHAR) AS entry_id,
+       translate(code, chr(10) || chr(13), '  ') AS code,
+       translate(name, chr(10) || chr(13), '  ') AS name,
+       CAST(item_id AS VARCHAR) AS item_id,
+       translate(is_inactive, chr(10) || chr(13), '  ') AS is_inactive,
+       strftime(date_last_modified, '%Y-%m-%d %H:%M:%S') AS date_last_modified
+FROM custom_lists
+WHERE list_name = 'tax_item' AND date_last_modified >= TIMESTAMP '1900-01-01 00:00:00'
+"""

@@ -387,3 +387,30 @@ def apply_steps(
     finally:
         for v in views:
             spark.catalog.dropTempView(v)
+
+
+# Flat-file feeds -----------------------------------------------------------------
+
+
+def ingest_feed(
+    spark: SparkSession,
+    wh: Warehouse,
+    entity: str,
+    path: str,
+    run_id: int,
+    load_date: dt.date,
+    log: RunLog | None = None,
+    clock: Clock = wall_clock,
+    delimiter: str = ",",
+) -> LoadResult:
+    """Read a headed CSV feed as text, stamp it, land it and replace its staging table.
+
+    The stamped feed has ``RunID`` first and the feed's first column last;
+    header names are kept.  Feeds finish at the load phase.
+    """
+    from wharf.operators.columns import stamp_feed
+    from wharf.sources.csv import read_feed
+
+    log = log or RunLog(spark, wh.log, run_id, clock=clock)
+    stamped = stamp_feed(read_feed(spark, path, delimiter), run_id)
+    return load_entity(spark, wh, entity, stamped, run_id, load_date, log, clock)

@@ -17,14 +17,18 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Also makes sure the SparkContext checkpoints there, so reliable
-    ``checkpoint()`` calls work in the same session.
+    Falls back to the SparkContext's checkpoint folder, then to a folder in
+    the session's warehouse, when the setting is absent; makes sure the SparkContext checkpoints under the root, so
+    reliable ``checkpoint()`` calls work in the same session.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
+            )
+        root = warehouse.rstrip("/") + "/_wharf"
     root = root.rstrip("/")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
