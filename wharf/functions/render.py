@@ -35,6 +35,15 @@ def timestamp_text(c: Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
     return F.date_format(c, fmt)
 
 
+def ntz_text(c: Column) -> Column:
+    """Render a timestamp without zone to the second, with no time-zone conversion.
+
+    ``date_format`` would first cast to a zoned timestamp in the session time
+    zone, which moves wall times that fall into a daylight-saving gap.
+    """
+    return F.substring(c.cast("string"), 1, 19)
+
+
 def parse_timestamp(c: Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
     """Parse text in ``fmt`` into a timestamp without time zone."""
     return F.to_timestamp_ntz(c, F.lit(fmt))
@@ -44,7 +53,9 @@ def render_column(name: str, dtype: T.DataType, text_rule: TextRule) -> Column:
     c = F.col(name)
     if isinstance(dtype, T.IntegralType):
         out = id_text(c, dtype)
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    elif isinstance(dtype, T.TimestampNTZType):
+        out = ntz_text(c)
+    elif isinstance(dtype, (T.TimestampType, T.DateType)):
         out = timestamp_text(c)
     elif isinstance(dtype, T.StringType) and text_rule is not None:
         out = text_rule(c)

@@ -1,9 +1,18 @@
 """Column profiles used to validate an extract.
 
 One pass over the table computes, for every column, the row count, the
-exact NULL count and a HyperLogLog++ distinct count.  The aggregation is a
-single global ``agg`` (partial on every partition, one tiny final merge);
-the wide result row is then unpivoted into one row per column.
+exact NULL count and a HyperLogLog++ distinct count.
+
+Each row is unpivoted, inside the scan stage, into one ``(column index,
+value hash)`` entry per column, and the entries are aggregated per column
+index.  That keeps one sketch per aggregation buffer: a single global
+aggregate holding a sketch for every column would need tens of thousands
+of buffer fields, which falls out of generated code and runs several
+times slower.  The partial aggregate leaves one small buffer per column
+and task, so the shuffle is tiny whatever the table size.
+
+Values are hashed with ``xxhash64`` before sketching, so every column type
+goes through the same sketch; NULLs are left out of the distinct count.
 """
 
 from __future__ import annotations
@@ -16,21 +25,26 @@ DEFAULT_RSD = 0.01
 
 def profile_columns(df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """``column_name, rows, nulls, distinct_approx`` for every column of ``df``."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(df.columns):
-        c = F.col(name)
-        aggs.append(F.count(c).alias(f"_nn{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+    names = df.columns
     entries = F.array(
         *[
             F.struct(
-                F.lit(name).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                F.col(f"_d{i}").cast("double").alias("distinct_approx"),
+                F.lit(i).alias("_i"),
+                F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("_h"),
             )
-            for i, name in enumerate(df.columns)
+            for i, c in enumerate(names)
         ]
     )
-    return wide.select(F.inline(entries))
+    long = df.select(F.inline(entries))
+    folded = long.groupBy("_i").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_h").alias("_filled"),
+        F.approx_count_distinct("_h", rsd).alias("_distinct"),
+    )
+    column_name = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("_i") + 1)
+    return folded.select(
+        column_name.alias("column_name"),
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") - F.col("_filled")).cast("bigint").alias("nulls"),
+        F.col("_distinct").cast("double").alias("distinct_approx"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.render import timestamp_text
+from wharf.functions.render import ntz_text
 from wharf.operators.columns import insert_constant_columns as insert_constants
 from wharf.plans import entities
 from wharf.session import fresh_folder
@@ -26,7 +26,7 @@ def vendor_text(vendors: DataFrame) -> DataFrame:
         "email",
         "billaddress",
         F.col("creditlimit").cast("decimal(18,2)").cast("string").alias("creditlimit"),
-        timestamp_text(F.col("date_last_modified")).alias("date_last_modified"),
+        ntz_text(F.col("date_last_modified")).alias("date_last_modified"),
     )
 
 
