@@ -91,7 +91,7 @@ def test_legacy_rules(spark):
 
 
 def plain_walk(pairs):
-    """Reference: follow parents from each node until a root, or give up."""
+    """Expected bridge: follow parents from each node until a root, or give up."""
     parent = dict(pairs)
     rows = set()
     for node in parent:

@@ -1,4 +1,4 @@
-"""Library jobs against their reference SQL on the smallest and the odd tables."""
+"""Library jobs against the same results written as DuckDB SQL, on the odd tables."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 

@@ -48,7 +48,7 @@ def stamp_feed(df: DataFrame, run_id: int) -> DataFrame:
     """Stamp a flat-file feed: ``RunID`` first and the old first column moved last.
 
     ``a, b, c`` becomes ``RunID, b, c, a``; the staging tables load by
-    position, so this order is part of the contract.
+    position, so this column order must be kept.
     """
     cols = df.columns
     return df.select(

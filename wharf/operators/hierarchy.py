@@ -15,7 +15,7 @@ labels afterwards would put every descendant of a root on the root's key,
 which is the hottest key a hierarchy has.
 
 Each level is checkpointed to the shared checkpoint folder, which cuts the
-lineage and makes the per-level emptiness check cheap.  The driver runs one
+lineage and makes the per-level emptiness check cheap.  The Spark driver runs one
 small job per level; depth stays small in real organisations, and
 ``max_depth`` guards against runaway input.  The frontier join is left to
 adaptive execution: a small frontier is broadcast on its measured size, a

@@ -81,7 +81,7 @@ def write_status(spark: SparkSession, wh: Warehouse, ev: DataFrame) -> DataFrame
     return staging.read_table(spark, wh.table("job_status"))
 
 
-# Reference SQL (DuckDB) over load_events.
+# The same folds as DuckDB SQL over load_events, for the tests.
 
 _LAST = "CASE WHEN entity = 'CUSTOM_FORM' THEN 'load' ELSE 'transform' END"
 

@@ -199,7 +199,7 @@ FACTS: dict[str, Extract] = {"PURCHASE_ORDERS": purchase_orders}
 EXTRACTS: dict[str, Extract] = {**DIMENSIONS, **FACTS}
 
 
-# Reference SQL (DuckDB) for the extracts with RUN_ID 1 and the full-load mark.
+# The same extracts as DuckDB SQL (run id 1, full-load mark), for the tests.
 
 CURRENCIES_SNAPSHOT_SQL = """
 SELECT 1::BIGINT AS RunID,

@@ -124,7 +124,7 @@ class RunLog:
     """Collects phase events of one run and appends them to the event log.
 
     Events are control records (a handful per entity), buffered on the
-    driver and appended in one small write per flush.
+    Spark driver and appended in one small write per flush.
     """
 
     spark: SparkSession

@@ -177,7 +177,7 @@ def step_row_counts(
     return out
 
 
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL, for the tests.
 
 CURRENT_PO_CTE = """
 po AS (

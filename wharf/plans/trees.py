@@ -111,7 +111,7 @@ def hierarchy_unreachable_nodes(spark: SparkSession, source_dir: str) -> DataFra
     return out
 
 
-# Reference SQL (DuckDB).  Reachable nodes and their ancestors come from
+# The same tables as DuckDB SQL, for the tests.  Reachable nodes and their ancestors come from
 # recursive queries: down from the roots, then up from each reached node.
 
 _REACH = """

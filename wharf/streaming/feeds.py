@@ -106,10 +106,19 @@ def publish_status(events: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def purchase_order_changes(transactions: DataFrame, run_id: int) -> DataFrame:
-    """Distinct purchase-order rows with a time, rendered and stamped like the extract."""
+    """Distinct purchase-order rows with a time, rendered and stamped like the extract.
+
+    The de-duplication state is keyed by the version (id, time, status) and
+    a 64-bit hash of the whole row rather than by the row itself, so long
+    text columns never enter the state store; distinct rows of one version
+    still stay apart through the hash.
+    """
     po = filter_by_type(transactions, "transaction_type", entities.PURCHASE_ORDER)
-    po = po.where(F.col(entities.MODIFIED).isNotNull()).dropDuplicates()
-    return entities.finish(po, run_id, newlines_removed)
+    po = po.where(F.col(entities.MODIFIED).isNotNull())
+    cols = po.columns
+    keyed = po.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in cols]))
+    distinct = keyed.dropDuplicates(["transaction_id", entities.MODIFIED, "status", "_row_hash"]).drop("_row_hash")
+    return entities.finish(distinct, run_id, newlines_removed)
 
 
 def land_changes(changes: DataFrame, sink: str, checkpoint: str) -> None:
