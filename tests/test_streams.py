@@ -41,3 +41,22 @@ def test_event_landing_and_status_survive_restarts_and_repeats(spark):
     want = audit.job_status(spark.createDataFrame(first + later, SCHEMA)).collect()
     assert sorted(map(tuple, status)) == sorted(map(tuple, want))
     assert status[0]["extract_start"] == T0 - dt.timedelta(minutes=10)
+
+
+def test_bucketed_merge_touches_only_changed_buckets(spark):
+    from wharf.operators.versions import latest_versions, merge_latest
+    from wharf.sources import buckets
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    schema = "transaction_id bigint, date_last_modified timestamp_ntz, status string"
+    first = [(i, T0, "Open") for i in range(40)]
+    merge = lambda cur, ch: merge_latest(cur, ch, "transaction_id")
+    touched = buckets.merge_buckets(spark, root, spark.createDataFrame(first, schema), "transaction_id", merge, 8, 0)
+    assert len(touched) == 8
+    change = [(3, T0 + dt.timedelta(days=1), "Closed"), (3, None, "Zzz")]
+    again = buckets.merge_buckets(spark, root, spark.createDataFrame(change, schema), "transaction_id", merge, 8, 1)
+    assert len(again) == 1
+    buckets.merge_buckets(spark, root, spark.createDataFrame(change, schema), "transaction_id", merge, 8, 2)
+    got = sorted(map(tuple, buckets.read_buckets(spark, root, spark.createDataFrame([], schema).schema).collect()))
+    want = sorted(map(tuple, latest_versions(spark.createDataFrame(first + change, schema)).collect()))
+    assert got == want and len(got) == 40

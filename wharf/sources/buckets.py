@@ -1,0 +1,104 @@
+"""A keyed table split into hash buckets, where a merge rewrites only touched buckets.
+
+Layout under ``root``:
+
+- ``data/batch=<id>/bucket=<k>/part-*.parquet``: rows of bucket ``k`` as
+  written by merge ``id``;
+- ``_committed/bucket=<k>/<id>``: an empty marker, written after the data,
+  saying that merge ``id`` holds the current rows of bucket ``k``.
+
+A merge reads the current rows of the buckets its changes touch (one path
+per bucket, so nothing else is opened), merges them with the changes in one
+Spark job, writes the result partitioned by bucket into a new batch folder
+and then marks those buckets.  Readers take, per bucket, the highest marked
+merge.  Untouched buckets are never read or rewritten, so the cost of a
+merge follows the size of the change batch and the buckets it lands in,
+not the size of the table.  A merge that fails before its markers leaves
+the table as it was; its partial folder is never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Bucket number to the batch folder holding its current rows."""
+    p, fs = _fs(spark, f"{root}/_committed")
+    if not fs.exists(p):
+        return {}
+    out: dict[int, str] = {}
+    for b in fs.listStatus(p):
+        bucket = int(b.getPath().getName().split("=", 1)[1])
+        names = sorted(m.getPath().getName() for m in fs.listStatus(b.getPath()))
+        if names:
+            out[bucket] = names[-1]
+    return out
+
+
+def _bucket_paths(root: str, current: dict[int, str], wanted: list[int] | None = None) -> list[str]:
+    keys = sorted(current) if wanted is None else [k for k in wanted if k in current]
+    return [f"{root}/data/batch={current[k]}/{BUCKET}={k}" for k in keys]
+
+
+def read_buckets(
+    spark: SparkSession, root: str, schema: T.StructType, wanted: list[int] | None = None
+) -> DataFrame:
+    """The current rows of all buckets, or of the ``wanted`` ones."""
+    paths = _bucket_paths(root, current_batches(spark, root), wanted)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def merge_buckets(
+    spark: SparkSession,
+    root: str,
+    changes: DataFrame,
+    key: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    buckets: int = 64,
+    batch_id: int = 0,
+) -> list[int]:
+    """Merge ``changes`` into the touched buckets; returns the buckets rewritten.
+
+    ``merge(current, changes)`` must return the new rows of the given
+    buckets (for example the latest version per key).
+    """
+    keyed = changes.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    if not touched:
+        return []
+    current = read_buckets(spark, root, changes.schema, touched)
+    merged = merge(current, changes).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    folder = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    # Rebalance keeps rows of a bucket together while letting adaptive
+    # execution split a large bucket over several writers.
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(
+        f"{root}/data/batch={folder}"
+    )
+    _, fs = _fs(spark, root)
+    for k in touched:
+        target, _ = _fs(spark, f"{root}/data/batch={folder}/{BUCKET}={k}")
+        if not fs.exists(target):
+            fs.mkdirs(target)
+        marker, _ = _fs(spark, f"{root}/_committed/{BUCKET}={k}/{folder}")
+        fs.create(marker, False).close()
+    return sorted(touched)

@@ -19,7 +19,8 @@ so a replayed batch rewrites the same content.
 - **Change table**: purchase-order rows, de-duplicated on all columns,
   rendered and run-stamped like the incremental extract.
 - **Current state**: each batch of changes is merged with the current
-  table by the commutative, idempotent latest-version rule.
+  table by the commutative, idempotent latest-version rule; the table is
+  split into hash buckets and a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from wharf.operators.columns import filter_by_type
 from wharf.operators.versions import merge_latest
 from wharf.plans import entities
 from wharf.session import fresh_folder
+from wharf.sources import buckets as bucketed
 from wharf.sources import staging
 from wharf.sources.tables import table_path
 
@@ -138,15 +140,24 @@ CURRENT_COLUMNS = (
 )
 
 
-def merge_into_current(changes: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge each batch of purchase-order changes into the current-state table."""
+def merge_into_current(changes: DataFrame, table: str, checkpoint: str, buckets: int = 16) -> None:
+    """Merge each batch of purchase-order changes into the current-state table.
+
+    The table is split into hash buckets of ``transaction_id``; a batch
+    rewrites only the buckets its changes fall in.
+    """
     cols = list(CURRENT_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.select(*cols)
-        current = staging.read_table_or_empty(spark, table, incoming.schema)
-        staging.replace_table(spark, merge_latest(current, incoming, "transaction_id"), table)
+        bucketed.merge_buckets(
+            batch.sparkSession,
+            table,
+            batch.select(*cols),
+            "transaction_id",
+            lambda current, incoming: merge_latest(current, incoming, "transaction_id"),
+            buckets,
+            batch_id,
+        )
 
     q = (
         filter_by_type(changes, "transaction_type", entities.PURCHASE_ORDER)
@@ -197,13 +208,18 @@ def po_changes_stream(spark: SparkSession, source_dir: str, run_id: int = 1) ->
     )
 
 
+def current_schema(spark: SparkSession, source_dir: str):
+    return spark.read.parquet(table_path(source_dir, "transactions")).select(*CURRENT_COLUMNS).schema
+
+
 def po_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the purchase-order change stream into a current-state table."""
+    schema = current_schema(spark, source_dir)
     return _job(
         spark,
         "po_current_upsert",
         lambda out, ck: merge_into_current(stream_table(spark, source_dir, "transactions"), out, ck),
-        lambda out: staging.read_table(spark, out),
+        lambda out: bucketed.read_buckets(spark, out, schema),
     )
 
 
