@@ -141,3 +141,20 @@ def test_apply_steps_publishes_all_or_nothing(spark):
     with pytest.raises(Exception):
         loads.apply_steps(spark, staged, [("a", "SELECT x FROM staged"), ("b", "SELECT nope FROM a")], path)
     assert [r[0] for r in staging.read_table(spark, path).collect()] == [4]
+
+
+def test_reprocess_overwrites_only_its_run(spark):
+    from wharf.plans.runs import reprocess
+
+    rows = [tx(1, MARK), tx(2, MARK + dt.timedelta(hours=1))]
+    src = Sources(spark, source_folder(spark, rows))
+    wh = warehouse(spark)
+    loads.load_fact(spark, wh, src, 1, load_date=dt.date(2016, 1, 4))
+    loads.load_fact(spark, wh, src, 2, load_date=dt.date(2016, 1, 5))
+    plan = {r["entity"]: r["kind"] for r in reprocess(spark, wh, src, ["PURCHASE_ORDERS", "BOGUS"], 1).collect()}
+    assert plan == {"PURCHASE_ORDERS": "fact", "BOGUS": "fact"}
+    parts = sorted((str(r["load_date"]), r["run_id"], r["rows"]) for r in landing.landed_partitions(spark, wh.landing, "PURCHASE_ORDERS").collect())
+    assert parts == [("2016-01-04", 1, 1), ("2016-01-05", 2, 1)]
+    ev = loads.read_events(spark, wh.log)
+    assert ev.where((F.col("run_mode") == "Re-Process") & (F.col("entity") == "BOGUS") & (F.col("event") == "error")).count() == 1
+    assert ev.where((F.col("run_mode") == "Re-Process") & (F.col("phase") == "load") & (F.col("event") == "end")).count() == 1

@@ -90,6 +90,22 @@ def wall_clock() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to an append-only table as a new folder of its own.
+
+    Writers never share Spark's temporary commit folder, so concurrent
+    appends (entities loading side by side) cannot disturb each other.
+    """
+    df.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows appended under ``path``; empty when nothing was appended yet."""
+    if not landing.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 @dataclass
 class Warehouse:
     """Folder layout of one warehouse under ``root``."""
@@ -143,8 +159,7 @@ class RunLog:
     def flush(self) -> None:
         if not self.pending:
             return
-        df = self.spark.createDataFrame(self.pending, EVENT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.path)
+        append_rows(self.spark.createDataFrame(self.pending, EVENT_SCHEMA), self.path)
         self.pending = []
 
     def events(self) -> DataFrame:
@@ -153,25 +168,19 @@ class RunLog:
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    if not landing.exists(spark, path):
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+    return read_appended(spark, path, EVENT_SCHEMA)
 
 
 # Marks ---------------------------------------------------------------------
 
 
 def read_marks(spark: SparkSession, path: str) -> DataFrame:
-    if not landing.exists(spark, path):
-        return spark.createDataFrame([], MARK_SCHEMA)
-    return spark.read.schema(MARK_SCHEMA).parquet(path)
+    return read_appended(spark, path, MARK_SCHEMA)
 
 
 def append_marks(spark: SparkSession, path: str, records: DataFrame) -> None:
     """Append mark records; earlier records are never rewritten."""
-    records.select(*[F.col(f.name).cast(f.dataType) for f in MARK_SCHEMA.fields]).coalesce(1).write.mode(
-        "append"
-    ).parquet(path)
+    append_rows(records.select(*[F.col(f.name).cast(f.dataType) for f in MARK_SCHEMA.fields]), path)
 
 
 def committed_marks(marks: DataFrame) -> DataFrame:
@@ -229,14 +238,11 @@ Stage = Callable[[SparkSession, DataFrame, str], object]
 
 def _publish(spark: SparkSession, wh: Warehouse, entity: str, run_id: int, run_mode: str,
              load_date: dt.date, rows: int, clock: Clock) -> None:
-    rec = spark.createDataFrame([(entity, run_id, run_mode, load_date, rows, clock())], MANIFEST_SCHEMA)
-    rec.coalesce(1).write.mode("append").parquet(wh.manifest)
+    append_rows(spark.createDataFrame([(entity, run_id, run_mode, load_date, rows, clock())], MANIFEST_SCHEMA), wh.manifest)
 
 
 def read_manifest(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    if not landing.exists(spark, wh.manifest):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(wh.manifest)
+    return read_appended(spark, wh.manifest, MANIFEST_SCHEMA)
 
 
 def load_entity(

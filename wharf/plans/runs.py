@@ -10,6 +10,7 @@ its own event log.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,27 @@ def transform_entity(
     log.flush()
 
 
+def _load_dimensions(
+    spark: SparkSession, wh: Warehouse, src: Sources, run_id: int, dimensions: Sequence[str], parallel: int
+) -> list[str]:
+    """Load independent dimensions concurrently; returns those that loaded.
+
+    Each runs as its own Spark jobs from its own thread (Spark schedules
+    concurrent jobs of one session side by side) with its own run log.
+    """
+
+    def one(entity: str) -> str | None:
+        try:
+            load_dimension(spark, wh, src, entity, run_id, log=RunLog(spark, wh.log, run_id))
+            return entity
+        except Exception:
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = list(pool.map(one, dimensions))
+    return [e for e in done if e is not None]
+
+
 def nightly_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -87,17 +109,12 @@ def nightly_load(
     run_id: int,
     dimensions: Sequence[str] = tuple(entities.DIMENSIONS),
     transforms: Mapping[str, Steps] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """One normal run over all entities; returns the run's job status."""
     transforms = dict(transforms or {"PURCHASE_ORDERS": PURCHASE_ORDER_STEPS})
     log = RunLog(spark, wh.log, run_id)
-    loaded: list[str] = []
-    for entity in dimensions:
-        try:
-            load_dimension(spark, wh, src, entity, run_id, log=log)
-            loaded.append(entity)
-        except Exception:
-            continue
+    loaded = _load_dimensions(spark, wh, src, run_id, dimensions, parallel)
     gate = audit.fact_load_gate(log.events().where(F.col("run_id") == run_id))
     blocked = gate.where((F.col("entity").isin(*entities.FACTS)) & ~F.col("loadable")).limit(1).count() > 0
     blocked = blocked or len(loaded) < len(dimensions)
@@ -128,6 +145,38 @@ def nightly_load(
     return audit.job_status(log.events().where(F.col("run_id") == run_id))
 
 
+def reprocess(
+    spark: SparkSession, wh: Warehouse, src: Sources, names: Sequence[str], run_id: int
+) -> DataFrame:
+    """Redo the named entities under an earlier run id, from the current source.
+
+    Names in the dimension list are re-extracted as snapshots, known facts
+    from their committed mark; each overwrites only its own ``run_id``
+    landing partition (under the date that run was landed with) and
+    reloads staging, logged in ``Re-Process`` mode.  Unknown names count as
+    facts without an extract and are logged as errors.  Returns the plan.
+    """
+    from wharf.operators.columns import FULL_LOAD_MARK
+    from wharf.plans.loads import load_entity, read_events
+    from wharf.plans.snapshots import reprocess_fact
+
+    requested = spark.createDataFrame([(n,) for n in names], "entity string")
+    plan = audit.reprocess_plan(requested, read_events(spark, wh.log), run_id)
+    log = RunLog(spark, wh.log, run_id, run_mode=audit.REPROCESS)
+    for row in plan.collect():
+        entity = row["entity"]
+        if entity in entities.DIMENSIONS:
+            day = landing.run_load_date(spark, wh.landing, entity, run_id) or log.clock().date()
+            extract = entities.DIMENSIONS[entity](src, run_id, FULL_LOAD_MARK)
+            load_entity(spark, wh, entity, extract, run_id, day, log)
+        elif entity in entities.FACTS:
+            reprocess_fact(spark, wh, src, run_id, committed_mark(spark, wh.marks, entity), entity)
+        else:
+            log.event(entity, "extract", "error", message=f"no extract is defined for {entity}")
+            log.flush()
+    return plan
+
+
 def nightly_load_run(spark: SparkSession, source_dir: str, run_id: int = 1) -> DataFrame:
     """A normal run of every dimension and the fact into a fresh warehouse."""
     wh = Warehouse(fresh_folder(spark, "nightly_load_run"))
