@@ -158,3 +158,20 @@ def test_reprocess_overwrites_only_its_run(spark):
     ev = loads.read_events(spark, wh.log)
     assert ev.where((F.col("run_mode") == "Re-Process") & (F.col("entity") == "BOGUS") & (F.col("event") == "error")).count() == 1
     assert ev.where((F.col("run_mode") == "Re-Process") & (F.col("phase") == "load") & (F.col("event") == "end")).count() == 1
+
+
+def test_nightly_run_loads_every_entity_once(spark, small_dir):
+    from wharf.plans.runs import nightly_load
+
+    wh = warehouse(spark)
+    src = Sources(spark, small_dir)
+    status = {r["entity"]: r["job_status"] for r in nightly_load(spark, wh, src, 5).collect()}
+    assert set(status) == set(entities.EXTRACTS) and set(status.values()) == {"SUCCESS"}
+    for entity, extract in entities.EXTRACTS.items():
+        expected = extract(src, 5, None)
+        if entity == "PURCHASE_ORDERS":
+            expected = extract(src, 5, loads.FULL_LOAD_MARK)
+        staged = staging.read_table(spark, wh.staging(entity))
+        assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, expected.collect())), entity
+    current = staging.read_table(spark, wh.table("purchase_orders"))
+    assert current.count() == current.select("transaction_id").distinct().count()

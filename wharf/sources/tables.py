@@ -20,16 +20,23 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to the source tables under one folder: ``src.transactions``."""
+    """Lazy access to the source tables under one folder: ``src.transactions``.
+
+    Each table is opened once per instance, so a plan that uses one lookup
+    table many times lists its files and reads its footers once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_source(self.spark, self.root, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = read_source(self.spark, self.root, name)
+        return self._opened[name]
