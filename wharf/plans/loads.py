@@ -91,9 +91,9 @@ def wall_clock() -> dt.datetime:
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to an append-only table as a new folder of its own.
+    """Append control rows (events, manifest records, marks) as a new folder of their own.
 
-    Writers never share Spark's temporary commit folder, so concurrent
+    The rows are few, so they go out as one file.  Writers never share Spark's temporary commit folder, so concurrent
     appends (entities loading side by side) cannot disturb each other.
     """
     df.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
