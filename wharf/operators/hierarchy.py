@@ -14,9 +14,10 @@ bridge is a ``posexplode`` of that path and needs no further join.  Joining
 labels afterwards would put every descendant of a root on the root's key,
 which is the hottest key a hierarchy has.
 
-Each level is checkpointed to the shared checkpoint folder, which cuts the
-lineage and makes the per-level emptiness check cheap.  The Spark driver runs one
-small job per level; depth stays small in real organisations, and
+Each level is persisted, checkpointed to the shared checkpoint folder
+(which cuts the lineage) and released, so it is computed once; its row
+count says whether the walk goes on.  The Spark driver runs one job per
+level; depth stays small in real organisations, and
 ``max_depth`` guards against runaway input.  The frontier join is left to
 adaptive execution: a small frontier is broadcast on its measured size, a
 large one is shuffled and skewed parents (a supervisor of a third of all
@@ -115,11 +116,29 @@ def assert_unique_ids(df: DataFrame, id_col: str) -> None:
         raise ValueError(f"hierarchy input repeats ids in column {id_col!r}")
 
 
+def _materialise(level: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint one level to the shared folder and count its rows, computing it once.
+
+    A reliable ``checkpoint()`` of an uncached plan computes it twice (for
+    the action and for the checkpoint files), so the level is persisted
+    first and the checkpoint reads it from there; the persisted copy is
+    released as soon as the checkpoint is written.
+    """
+    from pyspark import StorageLevel
+
+    level.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        saved = level.checkpoint(eager=True)
+    finally:
+        level.unpersist()
+    return saved, saved.count()
+
+
 def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth: int) -> Walk:
     """Breadth-first walk from ``start`` through ``children`` (prepared frames).
 
     Returns every reached node with ``_depth`` and ``_path``, the ancestors
-    nearest first.  The frontier of each level is checkpointed.
+    nearest first.  Each level is checkpointed, which cuts the lineage.
     """
     shared_root(nodes.sparkSession)
     anc_type = nodes.schema["_anc"].dataType
@@ -128,10 +147,9 @@ def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth
     )
     path_type = T.ArrayType(elem_type)
     cols = ["_id", "_parent", "_node", "_anc", "_self"]
-    frontier = start.select(
-        *cols, F.lit(0).alias("_depth"), F.array().cast(path_type).alias("_path")
-    ).checkpoint(eager=True)
-    size = frontier.count()
+    frontier, size = _materialise(
+        start.select(*cols, F.lit(0).alias("_depth"), F.array().cast(path_type).alias("_path"))
+    )
     levels: list[DataFrame] = []
     sizes: list[int] = []
     depth = 0
@@ -150,8 +168,7 @@ def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth
             F.lit(depth + 1).alias("_depth"),
             F.concat(F.array(F.col("_elem")), F.col("_ppath")).alias("_path"),
         )
-        frontier = nxt.checkpoint(eager=True)
-        size = frontier.count()
+        frontier, size = _materialise(nxt)
         depth += 1
     if not levels:
         empty = start.select(
