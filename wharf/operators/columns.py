@@ -86,7 +86,7 @@ def filter_by_type(df: DataFrame, col: str, value: str) -> DataFrame:
     return df.where(F.col(col) == F.lit(value))
 
 
-def root_filter(df: DataFrame, parent: str, sentinel: int | None = None) -> Column:
+def root_filter(parent: str, sentinel: int | None = None) -> Column:
     """Condition for hierarchy roots: NULL parent, or also the legacy sentinel."""
     cond = F.col(parent).isNull()
     if sentinel is not None:

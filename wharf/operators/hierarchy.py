@@ -42,7 +42,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharf.session import shared_root
+from wharf.operators.columns import root_filter
+from wharf.session import checkpoint_once, shared_root
 
 DEFAULT_MAX_DEPTH = 1000
 
@@ -103,10 +104,7 @@ def _prepared(df: DataFrame, spec: TreeSpec) -> DataFrame:
 
 
 def _root_condition(spec: TreeSpec) -> Column:
-    cond = F.col("_parent").isNull()
-    if spec.root_sentinel is not None:
-        cond = cond | (F.col("_parent") == F.lit(spec.root_sentinel))
-    return cond
+    return root_filter("_parent", spec.root_sentinel)
 
 
 def assert_unique_ids(df: DataFrame, id_col: str) -> None:
@@ -116,24 +114,6 @@ def assert_unique_ids(df: DataFrame, id_col: str) -> None:
         raise ValueError(f"hierarchy input repeats ids in column {id_col!r}")
 
 
-def _materialise(level: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint one level to the shared folder and count its rows, computing it once.
-
-    A reliable ``checkpoint()`` of an uncached plan computes it twice (for
-    the action and for the checkpoint files), so the level is persisted
-    first and the checkpoint reads it from there; the persisted copy is
-    released as soon as the checkpoint is written.
-    """
-    from pyspark import StorageLevel
-
-    level.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        saved = level.checkpoint(eager=True)
-    finally:
-        level.unpersist()
-    return saved, saved.count()
-
-
 def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth: int) -> Walk:
     """Breadth-first walk from ``start`` through ``children`` (prepared frames).
 
@@ -147,7 +127,7 @@ def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth
     )
     path_type = T.ArrayType(elem_type)
     cols = ["_id", "_parent", "_node", "_anc", "_self"]
-    frontier, size = _materialise(
+    frontier, size = checkpoint_once(
         start.select(*cols, F.lit(0).alias("_depth"), F.array().cast(path_type).alias("_path"))
     )
     levels: list[DataFrame] = []
@@ -168,7 +148,7 @@ def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth
             F.lit(depth + 1).alias("_depth"),
             F.concat(F.array(F.col("_elem")), F.col("_ppath")).alias("_path"),
         )
-        frontier, size = _materialise(nxt)
+        frontier, size = checkpoint_once(nxt)
         depth += 1
     if not levels:
         empty = start.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.operators.versions import new_versions
+from wharf.session import checkpoint_once
 from wharf.sources import landing
 
 PO_VERSION_KEY = ("transaction_id", "date_last_modified", "status")
@@ -42,8 +43,7 @@ def append_new_versions(
     fresh = new_versions(incoming, history, version_key).withColumn("first_run", F.lit(run).cast("int"))
     # The anti join reads the history, so the new rows are materialised
     # before they are appended to the same folder.
-    staged = fresh.checkpoint(eager=True)
-    n = staged.count()
+    staged, n = checkpoint_once(fresh)
     if n:
         staged.write.mode("append").parquet(path)
     return n

@@ -39,3 +39,22 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/wharf/{name}/{uuid.uuid4().hex}"
+
+
+def checkpoint_once(df):
+    """Checkpoint ``df`` to the shared folder, computing it once, and count its rows.
+
+    A reliable ``checkpoint()`` of an uncached plan computes it twice (for
+    the action and for the checkpoint files), so the frame is persisted
+    first and the checkpoint reads it from there; the persisted copy is
+    released as soon as the checkpoint is written.
+    """
+    from pyspark import StorageLevel
+
+    shared_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        saved = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return saved, saved.count()
