@@ -32,18 +32,22 @@ def message_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_phase_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per attempt and started phase: start, end, whole seconds between them, and failure."""
     return audit.phase_durations(events(spark, source_dir))
 
 
 def failed_entities_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entities with an error in a normal run, its phase and message, and whether a re-process finished."""
     return audit.failed_entities(events(spark, source_dir))
 
 
 def entity_last_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity, the latest attempt that finished without error, and how many did."""
     return audit.last_success(events(spark, source_dir))
 
 
 def fact_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run and extracted entity, whether it may load: facts wait on every dimension of the run."""
     return audit.fact_load_gate(events(spark, source_dir))
 
 

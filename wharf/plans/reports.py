@@ -84,14 +84,17 @@ def _rollup(spark, source_dir, table, spec: h.TreeSpec, fact_col, label_src, lab
 
 
 def po_rollup_by_subsidiary_ancestor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total of current purchase orders of every subsidiary and all subsidiaries below it."""
     return _rollup(spark, source_dir, "subsidiaries", h.SUBSIDIARY_TREE, "subsidiary_id", "full_name", "full_name")
 
 
 def po_rollup_by_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total of current purchase orders created by each employee or anyone below them."""
     return _rollup(spark, source_dir, "employees", h.EMPLOYEE_TREE, "created_by_id", "name", "employee_name")
 
 
 def po_rollup_by_location_ancestor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total of current purchase orders of every location and all locations below it."""
     return _rollup(spark, source_dir, "locations", h.LOCATION_TREE, "location_id", "name", "location")
 
 

@@ -37,11 +37,13 @@ def employee_hierarchy_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def employee_hierarchy_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee reachable from the top, with depth and direct supervisor."""
     _, w = h.walk_from_roots(read_source(spark, source_dir, "employees"), h.EMPLOYEE_TREE)
     return h.levels(w, h.EMPLOYEE_TREE)
 
 
 def employee_hierarchy_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee with the direct supervisor's name and title, reachable or not."""
     return h.edges(read_source(spark, source_dir, "employees"), h.EMPLOYEE_TREE)
 
 
@@ -52,38 +54,46 @@ def legacy_employee_hierarchy_build(spark: SparkSession, source_dir: str) -> Dat
 
 
 def legacy_employee_hierarchy_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee level table where a supervisor of 0 also marks a top employee."""
     _, w = h.walk_from_roots(read_source(spark, source_dir, "employees"), h.LEGACY_EMPLOYEE_TREE)
     return h.levels(w, h.LEGACY_EMPLOYEE_TREE)
 
 
 def location_hierarchy_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location tree as an ancestor bridge with names and addresses; all three tables written."""
     return build_and_write(spark, read_source(spark, source_dir, "locations"), h.LOCATION_TREE, "location").bridge
 
 
 def location_hierarchy_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reachable location with its depth (NULL for roots) and its parent."""
     _, w = h.walk_from_roots(read_source(spark, source_dir, "locations"), h.LOCATION_TREE)
     return h.levels(w, h.LOCATION_TREE)
 
 
 def location_hierarchy_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every location with its direct parent's name and address, reachable or not."""
     return h.edges(read_source(spark, source_dir, "locations"), h.LOCATION_TREE)
 
 
 def subsidiary_hierarchy_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The subsidiary tree as an ancestor bridge: nodes by full name, ancestors by short name."""
     nodes = read_source(spark, source_dir, "subsidiaries")
     return build_and_write(spark, nodes, h.SUBSIDIARY_TREE, "subsidiary").bridge
 
 
 def subsidiary_hierarchy_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reachable subsidiary with its depth (NULL for roots) and its parent's short name."""
     _, w = h.walk_from_roots(read_source(spark, source_dir, "subsidiaries"), h.SUBSIDIARY_TREE)
     return h.levels(w, h.SUBSIDIARY_TREE)
 
 
 def subsidiary_hierarchy_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every subsidiary with its direct parent's short name, reachable or not."""
     return h.edges(read_source(spark, source_dir, "subsidiaries"), h.SUBSIDIARY_TREE)
 
 
 def class_hierarchy_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class tree as an ancestor bridge with the usual distance rules."""
     _, w = h.walk_from_roots(read_source(spark, source_dir, "classes"), h.CLASS_TREE)
     return h.bridge(w, h.CLASS_TREE)
 
