@@ -105,19 +105,32 @@ def hierarchy_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hierarchy_unreachable_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nodes no build reaches, per hierarchy, with ``orphan`` or ``cycle`` as the reason."""
+    """Nodes no build reaches, per hierarchy, with ``orphan`` or ``cycle`` as the reason.
+
+    The four forests are independent, so their walks run side by side from
+    threads of the same session.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import functions as F
 
-    out = None
-    for name, table, spec in (
+    forests = (
         ("employee", "employees", h.EMPLOYEE_TREE),
         ("location", "locations", h.LOCATION_TREE),
         ("subsidiary", "subsidiaries", h.SUBSIDIARY_TREE),
         ("class", "classes", h.CLASS_TREE),
-    ):
-        cut = h.unreachable(read_source(spark, source_dir, table), spec)
-        cut = cut.select(F.lit(name).alias("hierarchy"), "node_id", "parent_id", "reason")
-        out = cut if out is None else out.unionByName(cut)
+    )
+
+    def cut(forest):
+        name, table, spec = forest
+        found = h.unreachable(read_source(spark, source_dir, table), spec)
+        return found.select(F.lit(name).alias("hierarchy"), "node_id", "parent_id", "reason")
+
+    with ThreadPoolExecutor(max_workers=len(forests)) as pool:
+        parts = list(pool.map(cut, forests))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
