@@ -93,3 +93,20 @@ def test_decrypt_round_trip_and_bad_values(spark):
     assert back == ["someone@example.test", None, "Zoë", ""]
     junk = _one_col(spark, ["00FF", "not hex"]).select(decrypt_hex(F.col("v"), key)).collect()
     assert [r[0] for r in junk] == [None, None]
+
+
+def test_mark_literals_keep_wall_time_in_any_session_zone(spark):
+    import datetime as dt
+
+    from wharf.operators.columns import mark_literal
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(
+            mark_literal(dt.datetime(2015, 3, 8, 2, 30)).cast("string").alias("a"),
+            mark_literal("2015-03-08 02:30:00").cast("string").alias("b"),
+        ).first()
+        assert tuple(row) == ("2015-03-08 02:30:00", "2015-03-08 02:30:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

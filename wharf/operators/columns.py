@@ -28,6 +28,15 @@ def as_mark(mark: dt.datetime | str | None) -> dt.datetime:
     return mark
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal holding exactly ``value``'s wall time.
+
+    ``F.lit(datetime)`` would make a zoned timestamp in the Python process's
+    zone, and casting it applies the session zone; text casts apply neither.
+    """
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def mark_literal(mark: dt.datetime | str | None) -> Column:
     """A timestamp-without-zone literal for a mark.
 
@@ -36,7 +45,7 @@ def mark_literal(mark: dt.datetime | str | None) -> Column:
     """
     if isinstance(mark, str):
         return parse_timestamp(F.lit(mark), TIMESTAMP_FORMAT)
-    return F.lit(as_mark(mark)).cast("timestamp_ntz")
+    return ntz_literal(as_mark(mark))
 
 
 def stamp_run_id(df: DataFrame, run_id: int) -> DataFrame:
