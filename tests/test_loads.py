@@ -175,3 +175,19 @@ def test_nightly_run_loads_every_entity_once(spark, small_dir):
         assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, expected.collect())), entity
     current = staging.read_table(spark, wh.table("purchase_orders"))
     assert current.count() == current.select("transaction_id").distinct().count()
+
+
+def test_typed_table_rejects_long_text_and_recreates_cleanly(spark):
+    from wharf.sources.staging import insert_columns, recreate_table
+    from wharf.session import fresh_folder
+
+    where = fresh_folder(spark, "ddl")
+    ddl = "employee_id BIGINT, employee_name VARCHAR(5), level INT"
+    for _ in range(2):
+        recreate_table(spark, "typed_levels_test", ddl, where)
+        rows = spark.createDataFrame([(1, "Ann", 0)], "employee_id bigint, employee_name string, level int")
+        insert_columns(spark, "typed_levels_test", rows, ["employee_id", "employee_name"])
+        assert [tuple(r) for r in spark.table("typed_levels_test").collect()] == [(1, "Ann", None)]
+    too_long = spark.createDataFrame([(2, "Annabelle", 0)], "employee_id bigint, employee_name string, level int")
+    with pytest.raises(Exception):
+        insert_columns(spark, "typed_levels_test", too_long, ["employee_id", "employee_name"])

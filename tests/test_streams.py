@@ -60,3 +60,55 @@ def test_bucketed_merge_touches_only_changed_buckets(spark):
     got = sorted(map(tuple, buckets.read_buckets(spark, root, spark.createDataFrame([], schema).schema).collect()))
     want = sorted(map(tuple, latest_versions(spark.createDataFrame(first + change, schema)).collect()))
     assert got == want and len(got) == 40
+
+
+TX = "transaction_id bigint, transaction_type string, date_last_modified timestamp_ntz, status string, memo string"
+
+
+def test_change_stream_and_current_state_survive_restarts(spark):
+    from wharf.operators.versions import latest_versions
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = [
+        (1, "Purchase Order", T0, "Open", "a\nb"),
+        (1, "Purchase Order", T0, "Open", "a\nb"),
+        (2, "Purchase Order", None, "Open", None),
+        (3, "Bill", T0, "Open", None),
+    ]
+    later = [(1, "Purchase Order", T0 + dt.timedelta(days=1), "Closed", "c"), (1, "Purchase Order", T0, "Open", "a\nb")]
+    spark.createDataFrame(first, TX).coalesce(1).write.parquet(f"{folder}/transactions.parquet")
+
+    def changes():
+        return feeds.purchase_order_changes(feeds.stream_table(spark, folder, "transactions"), 7)
+
+    def current():
+        stream = feeds.stream_table(spark, folder, "transactions")
+
+        def merge(batch, batch_id):
+            from wharf.operators.versions import merge_latest
+            from wharf.sources import buckets
+
+            buckets.merge_buckets(
+                spark, f"{out}/current", batch.where("transaction_type = 'Purchase Order'"), "transaction_id",
+                lambda cur, ch: merge_latest(cur, ch, "transaction_id"), 4, batch_id,
+            )
+
+        q = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/ck2").trigger(availableNow=True).start()
+        feeds.run_to_end(q)
+
+    for _ in range(2):
+        feeds.land_changes(changes(), f"{out}/changes", f"{out}/ck1")
+        current()
+    spark.createDataFrame(later, TX).coalesce(1).write.mode("append").parquet(f"{folder}/transactions.parquet")
+    feeds.land_changes(changes(), f"{out}/changes", f"{out}/ck1")
+    current()
+
+    got = sorted((r["transaction_id"], r["status"], r["memo"]) for r in spark.read.parquet(f"{out}/changes").collect())
+    assert got == [("1", "Closed", "c"), ("1", "Open", "ab")]
+    from wharf.sources import buckets
+
+    schema = spark.createDataFrame([], TX).schema
+    state = sorted(map(tuple, buckets.read_buckets(spark, f"{out}/current", schema).collect()), key=str)
+    want = sorted(map(tuple, latest_versions(spark.createDataFrame([r for r in first + later if r[1] == "Purchase Order"], TX)).collect()), key=str)
+    assert state == want
