@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators import audit
-from wharf.plans.loads import Warehouse
 from wharf.session import fresh_folder
 from wharf.sources.tables import read_source
 
@@ -77,14 +76,6 @@ def reprocess_entities(
     return audit.reprocess_plan(requested, ev, rid)
 
 
-def write_status(spark: SparkSession, wh: Warehouse, ev: DataFrame) -> DataFrame:
-    """Derive job status from ``ev`` into the warehouse's status table."""
-    from wharf.sources import staging
-
-    staging.replace_table(spark, audit.job_status(ev), wh.table("job_status"))
-    return staging.read_table(spark, wh.table("job_status"))
-
-
 # The same folds as DuckDB SQL over load_events, for the tests.
 
 _LAST = "CASE WHEN entity = 'CUSTOM_FORM' THEN 'load' ELSE 'transform' END"
