@@ -34,6 +34,7 @@ CASES = [
     (audit_trail.failed_entities_report, audit_trail.FAILED_ENTITIES_SQL),
     (audit_trail.entity_last_success, audit_trail.LAST_SUCCESS_SQL),
     (audit_trail.fact_load_gate, audit_trail.FACT_LOAD_GATE_SQL),
+    (audit_trail.load_row_reconciliation, audit_trail.ROW_RECONCILIATION_SQL),
     (reports.po_fact_enriched, reports.PO_FACT_ENRICHED_SQL),
     (reports.po_rollup_by_location_ancestor, reports.PO_ROLLUP_BY_LOCATION_SQL),
     (reports.po_fact_key_validation, reports.PO_KEY_VALIDATION_SQL),

@@ -241,3 +241,24 @@ def reprocess_plan(
         F.lit(REPROCESS).alias("run_mode"),
         F.coalesce(F.col("_done"), F.lit(False)).alias("previously_extracted"),
     )
+
+
+def row_reconciliation(events: DataFrame) -> DataFrame:
+    """Per attempt, rows reported at the end of extract, load and transform, and whether they agree.
+
+    ``matched`` compares extracted with loaded rows; it is NULL while
+    either count is missing.  Repeated end events report the same count,
+    so ``max`` folds them without de-duplication.
+    """
+
+    def rows_at(phase: str) -> Column:
+        return F.max(F.when(_is(phase, "end"), F.col("rows_affected"))).alias(f"{phase}_rows")
+
+    g = events.groupBy(*ATTEMPT).agg(rows_at("extract"), rows_at("load"), rows_at("transform"))
+    return g.select(
+        *ATTEMPT,
+        "extract_rows",
+        "load_rows",
+        "transform_rows",
+        (F.col("extract_rows") == F.col("load_rows")).alias("matched"),
+    )

@@ -55,6 +55,11 @@ def latest_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.latest_extracts(audit.extract_manifest(events(spark, source_dir)))
 
 
+def load_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per attempt, extracted versus loaded (and transformed) row counts from the event log."""
+    return audit.row_reconciliation(events(spark, source_dir))
+
+
 def earliest_run(ev: DataFrame) -> int:
     """The first run id in the log (one value)."""
     return int(ev.agg(F.min("run_id")).first()[0])
@@ -181,3 +186,13 @@ SELECT n.entity,
                  AND e.phase = 'extract' AND e.event = 'end') AS previously_extracted
 FROM names n, r
 """
+
+ROW_RECONCILIATION_SQL = """
+SELECT run_id, entity, run_mode,
+       max(CASE WHEN phase = 'extract' AND event = 'end' THEN rows_affected END) AS extract_rows,
+       max(CASE WHEN phase = 'load' AND event = 'end' THEN rows_affected END) AS load_rows,
+       max(CASE WHEN phase = 'transform' AND event = 'end' THEN rows_affected END) AS transform_rows,
+       max(CASE WHEN phase = 'extract' AND event = 'end' THEN rows_affected END)
+         = max(CASE WHEN phase = 'load' AND event = 'end' THEN rows_affected END) AS matched
+FROM load_events GROUP BY run_id, entity, run_mode
+"""
