@@ -191,3 +191,14 @@ def test_typed_table_rejects_long_text_and_recreates_cleanly(spark):
     too_long = spark.createDataFrame([(2, "Annabelle", 0)], "employee_id bigint, employee_name string, level int")
     with pytest.raises(Exception):
         insert_columns(spark, "typed_levels_test", too_long, ["employee_id", "employee_name"])
+
+
+def test_nightly_run_blocks_the_fact_after_a_failed_dimension(spark, small_dir):
+    from wharf.plans.runs import nightly_load
+
+    wh = warehouse(spark)
+    src = Sources(spark, small_dir)
+    status = {r["entity"]: r["job_status"] for r in nightly_load(spark, wh, src, 6, dimensions=("CURRENCIES", "NO_SUCH_DIMENSION")).collect()}
+    assert status["CURRENCIES"] == "SUCCESS" and status["PURCHASE_ORDERS"] == "Error"
+    assert not staging.committed_versions(spark, wh.staging("PURCHASE_ORDERS"))
+    assert landing.landed_partitions(spark, wh.landing, "PURCHASE_ORDERS").count() == 1

@@ -115,9 +115,12 @@ def nightly_load(
     transforms = dict(transforms or {"PURCHASE_ORDERS": PURCHASE_ORDER_STEPS})
     log = RunLog(spark, wh.log, run_id)
     loaded = _load_dimensions(spark, wh, src, run_id, dimensions, parallel)
-    gate = audit.fact_load_gate(log.events().where(F.col("run_id") == run_id))
-    blocked = gate.where((F.col("entity").isin(*entities.FACTS)) & ~F.col("loadable")).limit(1).count() > 0
-    blocked = blocked or len(loaded) < len(dimensions)
+    # The fact gate: a fact loads only if no dimension of this run failed.
+    run_events = log.events().where(F.col("run_id") == run_id)
+    dimension_errors = run_events.where(
+        (audit.entity_kind(F.col("entity")) == "dimension") & (F.col("event") == "error")
+    )
+    blocked = dimension_errors.limit(1).count() > 0 or len(loaded) < len(dimensions)
     for fact in entities.FACTS:
         if blocked:
             # The fact is extracted and landed as usual, but not loaded.
