@@ -54,7 +54,10 @@ def checkpoint_once(df):
     shared_root(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        saved = df.checkpoint(eager=True)
+        # The count is the only action: the checkpoint files are written
+        # right after it, from the persisted copy.
+        saved = df.checkpoint(eager=False)
+        rows = saved.count()
     finally:
         df.unpersist()
-    return saved, saved.count()
+    return saved, rows
