@@ -53,8 +53,6 @@ PURCHASE_ORDER_STEPS: Steps = (
     ),
 )
 
-# Dimensions move from staging to their final table as they are.
-PUBLISH_STEPS: Steps = (("published", "SELECT * FROM staged"),)
 
 
 def post_load_transform(
@@ -68,13 +66,22 @@ def post_load_transform(
     return apply_steps(spark, staged, steps, wh.table("purchase_orders_current")).table
 
 
+def publish_steps(entity: str) -> tuple[Steps, str]:
+    """Steps that move an entity's staged rows to its final table as they are.
+
+    View names carry the entity, so several entities can publish at once.
+    """
+    view = f"staged_{entity.lower()}"
+    return ((f"published_{entity.lower()}", f"SELECT * FROM {view}"),), view
+
+
 def transform_entity(
-    spark: SparkSession, wh: Warehouse, entity: str, steps: Steps, log: RunLog
+    spark: SparkSession, wh: Warehouse, entity: str, steps: Steps, log: RunLog, input_view: str = "staged"
 ) -> None:
     log.event(entity, "transform", "start")
     try:
         staged = staging.read_table(spark, wh.staging(entity))
-        res = apply_steps(spark, staged, steps, wh.table(entity.lower()))
+        res = apply_steps(spark, staged, steps, wh.table(entity.lower()), input_view)
         log.event(entity, "transform", "end", rows=next(iter(res.step_rows.values())))
     except Exception as exc:
         log.event(entity, "transform", "error", message=f"transform failed for {entity}: {type(exc).__name__}")
@@ -138,13 +145,26 @@ def nightly_load(
             loaded.append(fact)
         except Exception:
             continue
-    for entity in loaded:
-        if staging.committed_versions(spark, wh.staging(entity)):
-            transform_entity(spark, wh, entity, transforms.get(entity, PUBLISH_STEPS), log)
+    def transform(entity: str) -> None:
+        own_log = RunLog(spark, wh.log, run_id)
+        if not staging.committed_versions(spark, wh.staging(entity)):
+            own_log.event(entity, "transform", "start")
+            own_log.event(entity, "transform", "end", rows=0)
+            own_log.flush()
+        elif entity in transforms:
+            transform_entity(spark, wh, entity, transforms[entity], own_log)
         else:
-            log.event(entity, "transform", "start")
-            log.event(entity, "transform", "end", rows=0)
-            log.flush()
+            steps, view = publish_steps(entity)
+            transform_entity(spark, wh, entity, steps, own_log, view)
+
+    # Entities with their own steps use the shared view names and run one
+    # at a time; plain publishes run side by side.
+    own = [e for e in loaded if e in transforms]
+    plain = [e for e in loaded if e not in transforms]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(transform, plain))
+    for entity in own:
+        transform(entity)
     return audit.job_status(log.events().where(F.col("run_id") == run_id))
 
 
