@@ -202,3 +202,14 @@ def test_nightly_run_blocks_the_fact_after_a_failed_dimension(spark, small_dir):
     assert status["CURRENCIES"] == "SUCCESS" and status["PURCHASE_ORDERS"] == "Error"
     assert not staging.committed_versions(spark, wh.staging("PURCHASE_ORDERS"))
     assert landing.landed_partitions(spark, wh.landing, "PURCHASE_ORDERS").count() == 1
+
+
+def test_apply_steps_refuses_view_names_in_use(spark):
+    path = warehouse(spark).table("t2")
+    spark.range(1).createOrReplaceTempView("mine")
+    try:
+        with pytest.raises(ValueError):
+            loads.apply_steps(spark, spark.range(2), [("mine", "SELECT * FROM staged")], path)
+        assert spark.table("mine").count() == 1
+    finally:
+        spark.catalog.dropTempView("mine")

@@ -371,7 +371,8 @@ def apply_steps(
 
     Each step's result is registered as a temporary view under its label,
     so later steps can read earlier ones; the input is the view
-    ``input_view``.  The published step's row count is observed during the
+    ``input_view``.  Names already taken in the session are refused, and
+    the views are dropped afterwards.  The published step's row count is observed during the
     one final write.  Any failing step raises before anything is published;
     the publish itself is a new committed version of the target, so the
     target changes all at once or not at all.
@@ -380,6 +381,9 @@ def apply_steps(
 
     if not steps:
         raise ValueError("no transform steps")
+    for name in [input_view, *[label for label, _ in steps]]:
+        if spark.catalog.tableExists(name):
+            raise ValueError(f"view or table {name!r} already exists in this session")
     views = [input_view]
     staged.createOrReplaceTempView(input_view)
     try:
