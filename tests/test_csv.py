@@ -109,3 +109,15 @@ def test_bulk_load_fails_on_a_malformed_line(spark):
         f.write('"RunID","id","at","amount","memo"\n"1","a","2015-01-02 03:04:05","1.00","m"\n"1","b"\n')
     with pytest.raises(Exception):
         csv.bulk_load(spark, out, SCHEMA).collect()
+
+
+def test_every_file_has_a_header_even_with_a_record_cap(spark):
+    out = scratch()
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        csv.write_quoted_csv(edge_frame(spark), out)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    for f in part_files(out):
+        assert open(f, encoding="utf-8").read().startswith('"k","a","b"\n')
+    assert sorted(csv.read_quoted_csv(spark, out).collect()) == sorted(edge_frame(spark).collect())
