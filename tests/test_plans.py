@@ -42,3 +42,12 @@ def test_rollup_aggregates_before_joining_the_bridge(spark, small_dir):
     p = plan(reports.po_rollup_by_manager(spark, small_dir))
     assert no_python(p)
     assert p.count("HashAggregate") >= 4
+
+
+def test_bridge_is_an_explode_of_the_walked_paths_without_joins(spark, small_dir):
+    from wharf.operators import hierarchy as h
+    from wharf.sources.tables import read_source
+
+    _, w = h.walk_from_roots(read_source(spark, small_dir, "employees"), h.EMPLOYEE_TREE)
+    p = plan(h.bridge(w, h.EMPLOYEE_TREE))
+    assert "Generate" in p and "Join" not in p and no_python(p)
