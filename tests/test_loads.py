@@ -158,6 +158,10 @@ def test_reprocess_overwrites_only_its_run(spark):
     ev = loads.read_events(spark, wh.log)
     assert ev.where((F.col("run_mode") == "Re-Process") & (F.col("entity") == "BOGUS") & (F.col("event") == "error")).count() == 1
     assert ev.where((F.col("run_mode") == "Re-Process") & (F.col("phase") == "load") & (F.col("event") == "end")).count() == 1
+    from wharf.operators import audit
+
+    status = {(r["entity"], r["run_mode"]): r["job_status"] for r in audit.job_status(ev).collect()}
+    assert status[("PURCHASE_ORDERS", "Re-Process")] == "SUCCESS" and status[("BOGUS", "Re-Process")] == "Error"
 
 
 def test_nightly_run_loads_every_entity_once(spark, small_dir):

@@ -169,15 +169,21 @@ def nightly_load(
 
 
 def reprocess(
-    spark: SparkSession, wh: Warehouse, src: Sources, names: Sequence[str], run_id: int
+    spark: SparkSession,
+    wh: Warehouse,
+    src: Sources,
+    names: Sequence[str],
+    run_id: int,
+    transforms: Mapping[str, Steps] | None = None,
 ) -> DataFrame:
     """Redo the named entities under an earlier run id, from the current source.
 
     Names in the dimension list are re-extracted as snapshots, known facts
     from their committed mark; each overwrites only its own ``run_id``
     landing partition (under the date that run was landed with) and
-    reloads staging, logged in ``Re-Process`` mode.  Unknown names count as
-    facts without an extract and are logged as errors.  Returns the plan.
+    reloads staging and runs the entity's transform, logged in
+    ``Re-Process`` mode.  Unknown names count as facts without an extract
+    and are logged as errors.  Returns the plan.
     """
     from wharf.operators.columns import FULL_LOAD_MARK
     from wharf.plans.loads import load_entity, read_events
@@ -185,6 +191,7 @@ def reprocess(
 
     requested = spark.createDataFrame([(n,) for n in names], "entity string")
     plan = audit.reprocess_plan(requested, read_events(spark, wh.log), run_id)
+    transforms = dict(transforms or {"PURCHASE_ORDERS": PURCHASE_ORDER_STEPS})
     log = RunLog(spark, wh.log, run_id, run_mode=audit.REPROCESS)
     for row in plan.collect():
         entity = row["entity"]
@@ -197,6 +204,12 @@ def reprocess(
         else:
             log.event(entity, "extract", "error", message=f"no extract is defined for {entity}")
             log.flush()
+            continue
+        if entity in transforms:
+            transform_entity(spark, wh, entity, transforms[entity], log)
+        else:
+            steps, view = publish_steps(entity)
+            transform_entity(spark, wh, entity, steps, log, view)
     return plan
 
 
