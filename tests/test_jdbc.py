@@ -1,6 +1,6 @@
-"""The sliced JDBC reader's plumbing, checked against a recording stand-in for ``spark.read``.
+"""The sliced JDBC reader's plumbing, checked against a recording stub of ``spark.read``.
 
-No database is started; the stand-in records what the reader asks Spark's
+No database is started; the stub records what the reader asks Spark's
 JDBC source for.
 """
 
