@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import licenses, mixing, pii, quality, secrets, substrings, urls
+from wharf.llm import licenses, mixing, pii, quality, secrets, substrings, suffixes, urls
 from wharf.session import fresh_folder
 
 
@@ -87,3 +87,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that an earlier document has already in a passage of 50 words."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return substrings.remove_repeated_passages(docs, keep_text=False)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat anywhere in a string of 400 bytes."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return suffixes.remove_repeated_bytes(docs, keep_bytes=False)

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wharf.llm.tables import splittable
 from wharf.llm.text import let
 
 LEDGER_SCHEMA = "blob binary, rule_version string, kind string, spans array<struct<start:int,end:int>>"
@@ -135,7 +136,7 @@ def scan_versions(
     )
 
     rank = reduce(lambda rest, v: F.when(F.col("rule_version") == v, wanted[v]).otherwise(rest), wanted, F.lit(-1))
-    findings = (
+    findings = splittable(
         spark.read.schema(LEDGER_SCHEMA)
         .parquet(ledger)
         .where(F.col("rule_version").isin(*wanted) & (F.size("spans") > 0))
@@ -146,8 +147,6 @@ def scan_versions(
                 F.collect_set(F.struct(F.col("span.start"), F.col("rank"), F.col("span.end"), F.col("kind")))
             ).alias("secrets")
         )
-        # Dealt out anew, so that a text carried by very many paths can be split in the join.
-        .hint("rebalance")
     )
     return (
         versions.drop("secrets")

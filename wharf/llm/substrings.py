@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.rolling import Spans, Words, block_words, in_batches, in_blocks
-from wharf.llm.tables import distinct_texts, saved, text_id
+from wharf.llm.tables import distinct_texts, saved, splittable, text_id
 
 PERIOD = 31
 #: All differences modulo 31 occur between two of these remainders.
@@ -124,7 +124,7 @@ def remove_repeated_passages(
     anchors = texts.select("text_id", "body").mapInPandas(_anchor_rows(window), "anchor long, text_id long")
     anchors = saved(anchors, "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a < b")
-    near = anchors.join(shared, "anchor").groupBy("text_id").agg(F.collect_set("anchor").alias("shared"))
+    near = anchors.join(splittable(shared), "anchor").groupBy("text_id").agg(F.collect_set("anchor").alias("shared"))
     windows = saved(
         texts.join(near, "text_id")
         .select("text_id", "first_id", "body", "shared")
@@ -133,7 +133,7 @@ def remove_repeated_passages(
     )
     earliest = windows.groupBy("high", "low").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a < b")
     found = (
-        windows.join(earliest, ["high", "low"])
+        windows.join(splittable(earliest), ["high", "low"])
         .where("first_id > a")
         .groupBy("text_id")
         .agg(F.collect_list("start").alias("starts"))

@@ -20,13 +20,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """Deal aggregated rows out anew before they join the rows they came from.
+
+    Both sides of the join are then plain shuffles, and adaptive execution can
+    split a key that very many rows carry over several tasks.
+    """
+    return df.hint("rebalance")
+
+
 def text_id(text: Column) -> Column:
     """The first 64 bits of the SHA-256 of a text, as a number; NULL counts as empty."""
     return F.conv(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 16), 16, -10).cast("long")
 
 
 def distinct_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each different text once: ``text_id``, ``first_id`` (smallest id that has it), ``body``.
+    """Each different text once: ``text_id``, ``first_id`` (its smallest id), ``n_copies``, ``body``.
 
     Copies are merged before the shuffle, so a text that fills a third of the
     table is no load on any one task.  The table is bucketed by ``text_id``:
@@ -39,7 +48,7 @@ def distinct_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         docs.select(text_id(F.col(text)).alias("text_id"), F.col(doc_id).alias("id"), F.col(text).alias("body"))
         .where(F.length("body") > 0)
         .groupBy("text_id")
-        .agg(F.min("id").alias("first_id"), F.first("body").alias("body"))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"), F.first("body").alias("body"))
         .write.bucketBy(buckets, "text_id")
         .option("path", fresh_folder(spark, "texts"))
         .saveAsTable(name)
