@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import licenses, mixing, pii, quality, secrets, substrings, suffixes, urls
+from wharf.llm import benchmarks, licenses, mixing, near_copies, pii, quality, secrets, substrings, suffixes, urls
 from wharf.session import fresh_folder
 
 
@@ -93,3 +93,23 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that repeat anywhere in a string of 400 bytes."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return suffixes.remove_repeated_bytes(docs, keep_bytes=False)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_copies.link_near_copies(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands verbatim in the benchmark, and in which items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmarks.find_benchmark_passages(docs, _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("benchmark_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("benchmark_items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -18,6 +18,8 @@ BATCH_ROWS = 200_000
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SPACE_BYTES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: All ASCII characters but letters and digits.
+SIGN_BYTES = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: A random value for each byte, so that spans of few different bytes do not cancel out.
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
 
@@ -88,10 +90,10 @@ class Words:
     length: np.ndarray
 
 
-def block_words(offsets: np.ndarray, raw: bytes) -> Words:
-    """Find the whitespace-separated words of a block and give equal words equal values."""
+def block_words(offsets: np.ndarray, raw: bytes, separators: np.ndarray = SPACE_BYTES) -> Words:
+    """Find the words between separators, by default whitespace, and give equal words equal values."""
     data = np.frombuffer(raw, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE_BYTES[data], [True]]).view(np.int8)))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], separators[data], [True]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     values = Spans(BYTE_VALUES[data]).at(starts, ends - starts) + (ends - starts).astype(np.uint64)
     bounds = np.searchsorted(starts, np.append(offsets[:, 0], len(data)))
