@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.tables import saved
@@ -51,17 +51,17 @@ def _packed(docs: DataFrame, rules: MixRules, text: str, source: str, with_text:
     runs = max(1, -(-docs.count() // rules.docs_per_run))
     row_hash = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
     tokens = words(F.col(text))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     order = Window.partitionBy("source_key", "run").orderBy("row_hash")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         docs.select(
-            F.struct(*(F.col(f"`{c}`") for c in docs.columns if with_text or c != text)).alias("row"),
+            *([F.col(text).alias("body")] if with_text else [F.struct(*others).alias("row") if others else F.lit(None).alias("row")]),
             # A prefix keeps the missing source apart from one with an empty name.
             F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("source_key"),
             F.pmod(row_hash, F.lit(runs)).alias("run"),
             row_hash.alias("row_hash"),
             F.size(tokens).cast("long").alias("size"),
-            *([tokens.alias("tokens")] if with_text else []),
         )
         .withColumn("at", F.row_number().over(order))
         .withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
@@ -159,23 +159,20 @@ def _slots(sources: DataFrame, rules: MixRules) -> DataFrame:
     )
 
 
-def _pieces(packed: DataFrame, rules: MixRules) -> DataFrame:
-    """Every row once for each block that holds some of its words; rows without words once."""
-    size = rules.block_words
-    runs = packed.groupBy("source_key", "run").agg(F.ceil(F.sum("size") / size).alias("blocks"))
+def _numbered(packed: DataFrame, runs: DataFrame, rules: MixRules) -> DataFrame:
+    """Add ``first_block``, the number of the run's first block, and ``own``, the run's blocks that hold the row's words."""
     earlier = Window.partitionBy("source_key").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    first = runs.select("source_key", "run", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)).alias("first_block"))
-    last = F.floor((F.col("offset") + F.col("size") - 1) / size)
-    own = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("offset") / size), last))
-    start = F.greatest(F.col("own") * size, F.col("offset")) - F.col("offset")
-    end = F.least((F.col("own") + 1) * size, F.col("offset") + F.col("size")) - F.col("offset")
-    return (
-        packed.join(first, ["source_key", "run"])
-        .withColumn("own", F.explode_outer(own))
-        .withColumn("block", F.col("first_block") + F.col("own"))
-        .withColumn("start", start)
-        .withColumn("n_words", end - start)
-    )
+    blocks = runs.groupBy("source_key", "run").agg(F.ceil(F.sum("size") / rules.block_words).alias("blocks"))
+    first = blocks.select("source_key", "run", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)).alias("first_block"))
+    last = F.floor((F.col("offset") + F.col("size") - 1) / rules.block_words)
+    own = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("offset") / rules.block_words), last))
+    return packed.join(first, ["source_key", "run"]).withColumn("own", own)
+
+
+def _bounds(own: Column, rules: MixRules) -> tuple[Column, Column]:
+    """Where the row's words in one of the run's blocks start and end, counted in the row."""
+    start = F.greatest(own * rules.block_words, F.col("offset")) - F.col("offset")
+    return start, F.least((own + 1) * rules.block_words, F.col("offset") + F.col("size")) - F.col("offset")
 
 
 def words_taken(
@@ -193,8 +190,12 @@ def words_taken(
     uses = _slots(sources, rules).groupBy("source_key", "block").agg(F.count("*").alias("uses"))
     taken = F.sum(F.coalesce(F.col("n_words") * F.col("uses"), F.lit(0))).cast("long").alias("taken")
     added = ["size", "source_size", "target", "taken"]
+    start, end = _bounds(F.col("own"), rules)
     return (
-        _pieces(packed, rules)
+        _numbered(packed, packed, rules)
+        .withColumn("own", F.explode_outer("own"))
+        .withColumn("block", F.col("first_block") + F.col("own"))
+        .withColumn("n_words", end - start)
         .join(uses, ["source_key", "block"], "left")
         .groupBy("source_key", "run", "at")
         .agg(F.first("row").alias("row"), F.first("size").alias("size"), taken)
@@ -211,15 +212,26 @@ def mix_sources(
     A source's slots are unique, and a block that is taken twice appears in two
     slots.  NULL and blank texts add nothing; an empty input gives an empty mix.
     """
-    packed = saved(_packed(docs, rules, text, source, with_text=True), "mix-packed")
-    sources = saved(source_targets(packed, rules), "mix-sources")
-    part = F.array_join(F.slice("tokens", (F.col("start") + 1).cast("int"), F.col("n_words").cast("int")), " ")
+    sizes = saved(_packed(docs, rules, text, source, with_text=False).drop("row"), "mix-packed")
+    sources = saved(source_targets(sizes, rules), "mix-sources")
+
+    def piece(own: Column) -> Column:
+        start, end = _bounds(own, rules)
+        part = F.slice("tokens", (start + 1).cast("int"), (end - start).cast("int"))
+        return F.struct(own.alias("own"), F.array_join(part, " ").alias("words"))
+
+    # Rows of a run are together already, so packing its blocks moves no text.
     blocks = (
-        _pieces(packed.drop("row"), rules)
+        _numbered(_packed(docs, rules, text, source, with_text=True), sizes, rules)
         .where("size > 0")
-        .select("source_key", "block", F.struct("at", part.alias("words")).alias("part"))
-        .groupBy("source_key", "block")
-        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        .withColumn("tokens", words(F.col("body")))
+        .select("source_key", "run", "first_block", "at", F.explode(F.transform("own", piece)).alias("piece"))
+        .groupBy("source_key", "run", F.col("piece.own").alias("own"))
+        .agg(
+            (F.first("first_block") + F.first("piece.own")).alias("block"),
+            F.array_sort(F.collect_list(F.struct("at", F.col("piece.words").alias("words")))).alias("parts"),
+        )
+        .select("source_key", "block", F.array_join(F.transform("parts", lambda p: p["words"]), " ").alias("body"))
     )
     return (
         blocks.join(_slots(sources, rules), ["source_key", "block"])
@@ -228,6 +240,6 @@ def mix_sources(
             "slot",
             F.when(F.col("source_key") != "", F.substring("source_key", 2, 1 << 30)).alias(source),
             "block",
-            F.array_join(F.transform("parts", lambda p: p["words"]), " ").alias(text),
+            F.col("body").alias(text),
         )
     )

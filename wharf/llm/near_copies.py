@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wharf.llm.components import components
 from wharf.llm.rolling import Spans, block_words, in_batches, in_blocks
 from wharf.llm.tables import distinct_texts, saved, splittable, text_id
+from wharf.llm.text import SPACES
 
 SHINGLE = 5
 PERCENT = 75
@@ -183,19 +184,8 @@ def _pairs_between_groups(rows: DataFrame, groups: DataFrame, percent: int) -> D
     )
 
 
-def link_near_copies(
-    docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id``, the smallest id that a document reaches over links.
-
-    Two documents are linked when their sets of ``shingle`` words in a row, A-Z in
-    lower case, have at least ``percent`` of their union in common.  A text of fewer
-    words is one shingle.  NULL and blank texts have none and are linked with
-    nothing, so they keep their own id.  Repeated rows are copies of each other.
-    Input columns of the added names are replaced, and ``text_id`` is added for
-    :func:`without_near_copies`.
-    """
-    texts = distinct_texts(docs, doc_id, text)
+def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """For each text with words: ``text_id``, ``first_id``, ``root`` (of its group), ``n_shingles`` and ``component_id``."""
     levels = _levels(texts, shingle)
     by_token = Window.partitionBy("token").orderBy("text_id")
     rows = saved(
@@ -222,24 +212,46 @@ def link_near_copies(
     )
     members = saved(members, "near-members")
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = members.join(splittable(smallest), "root").select("text_id", "n_shingles", "component_id")
-    added = ["n_shingles", "component_id", "text_id"]
+    return members.join(splittable(smallest), "root").select("text_id", "first_id", "root", "n_shingles", "component_id")
+
+
+def link_near_copies(
+    docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Add ``n_shingles`` and ``component_id``, the smallest id that a document reaches over links.
+
+    Two documents are linked when their sets of ``shingle`` words in a row, A-Z in
+    lower case, have at least ``percent`` of their union in common.  A text of fewer
+    words is one shingle.  NULL and blank texts have none and are linked with
+    nothing, so they keep their own id.  Repeated rows are copies of each other.
+    Input columns of the added names are replaced.
+    """
+    found = _grouped(distinct_texts(docs, doc_id, text), percent, shingle).drop("first_id", "root")
+    added = ["n_shingles", "component_id"]
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in added]
     return (
-        docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in added), text_id(F.col(text)).alias("text_id"))
-        .join(splittable(found), "text_id", "left")
+        docs.select(*own, text_id(F.col(text)).alias("_text_id"))
+        .join(splittable(found.withColumnRenamed("text_id", "_text_id")), "_text_id", "left")
+        .drop("_text_id")
         .withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)).cast("long"))
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(doc_id)))
     )
 
 
-def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_near_copies(
+    docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, with its columns unchanged.
 
-    Documents without words or without an id all stay, except repeated rows.
+    Documents without words all stay, except repeated rows.  If several texts of a
+    group have its smallest id, or none has an id, the smallest text hash decides.
     """
-    linked = link_near_copies(docs.select(doc_id, text), doc_id=doc_id, text=text)
-    first = linked.where(F.col(doc_id) == F.col("component_id")).select(doc_id, "text_id").distinct()
-    first = first.withColumnRenamed(doc_id, "_id").withColumnRenamed("text_id", "_text_id")
-    key = (F.col(doc_id) == F.col("_id")) & (text_id(F.col(text)) == F.col("_text_id"))
-    no_id = docs.where(F.col(doc_id).isNull())
-    return docs.join(first, key, "left_semi").unionByName(no_id).dropDuplicates()
+    texts = distinct_texts(docs, doc_id, text, keep_row=True)
+    order = F.struct(F.col("first_id").isNull(), "first_id", "text_id")
+    found = _grouped(texts, percent, shingle)
+    first = found.groupBy("root").agg(F.min_by("text_id", order).alias("text_id")).select("text_id")
+    # Texts stay in the buckets they were written to.
+    kept = texts.join(first, "text_id", "left_semi")
+    rows = kept.select(*(F.col("body").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+    blank = F.coalesce(F.length(F.btrim(F.col(text), F.lit(SPACES))), F.lit(0)) == 0
+    return rows.unionByName(docs.where(blank).distinct())

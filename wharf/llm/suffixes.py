@@ -112,6 +112,8 @@ def _second_digits(depth: int):
                     "high": np.where(whole, runs.spans[0].at(span_start, span_length).view(np.int64), own),
                     "low": np.where(whole, runs.second().at(span_start, span_length).view(np.int64), own),
                     "text_id": keys[done + text[run]],
+                    # Two runs can each hold a part of one step, which does not make it a repeat.
+                    "step": (high_end - begin).astype(np.int32),
                     "first": (np.maximum(low_end, first[run]) - begin).astype(np.int32),
                     "last": (np.minimum(high_end, last[run]) - begin).astype(np.int32),
                 }
@@ -186,9 +188,9 @@ def remove_repeated_bytes(
     steps = saved(
         texts.join(alive, "text_id")
         .select("text_id", "body", "digits")
-        .mapInPandas(_second_digits(depth), "common long, high long, low long, text_id long, first int, last int"),
+        .mapInPandas(_second_digits(depth), "common long, high long, low long, text_id long, step int, first int, last int"),
         "second-digits",
-    ).withColumn("place", F.xxhash64("text_id", "first"))
+    ).select("common", "high", "low", "text_id", "first", "last", F.xxhash64("text_id", "step").alias("place"))
     groups = (
         steps.groupBy("common")
         .agg(

@@ -34,9 +34,11 @@ def text_id(text: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 16), 16, -10).cast("long")
 
 
-def distinct_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def distinct_texts(docs: DataFrame, doc_id: str, text: str, keep_row: bool = False) -> DataFrame:
     """Each different text once: ``text_id``, ``first_id`` (its smallest id), ``n_copies``, ``body``.
 
+    With ``keep_row``, ``row`` has the other columns of the row with the smallest id.
+
     Copies are merged before the shuffle, so a text that fills a third of the
     table is no load on any one task.  The table is bucketed by ``text_id``:
     what is found per text joins it without moving texts again.
@@ -44,11 +46,14 @@ def distinct_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"texts_{uuid.uuid4().hex}"
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text] if keep_row else []
+    row = [F.struct(F.xxhash64(*others).alias("hash"), F.struct(*others).alias("row")).alias("hashed")] if others else []
+    first_row = [F.min_by("hashed", F.struct("id", "hashed.hash"))["row"].alias("row")] if others else []
     (
-        docs.select(text_id(F.col(text)).alias("text_id"), F.col(doc_id).alias("id"), F.col(text).alias("body"))
+        docs.select(text_id(F.col(text)).alias("text_id"), F.col(doc_id).alias("id"), F.col(text).alias("body"), *row)
         .where(F.length("body") > 0)
         .groupBy("text_id")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"), F.first("body").alias("body"))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"), F.first("body").alias("body"), *first_row)
         .write.bucketBy(buckets, "text_id")
         .option("path", fresh_folder(spark, "texts"))
         .saveAsTable(name)
