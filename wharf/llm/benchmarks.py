@@ -22,6 +22,8 @@ from wharf.llm.rolling import SIGN_BYTES, Words, block_words, in_blocks
 from wharf.llm.tables import saved
 
 WINDOW = 10
+#: Text that one suffix array covers.
+SHARD_BYTES = 1 << 20
 #: Characters of benchmark text that one pass looks up.
 BLOCK_CHARS = 2_000_000
 
@@ -103,7 +105,7 @@ def _search_texts(window: int, block):
         done, n_words = 0, np.zeros(len(bodies), np.int64)
         spans: list[list] = [[] for _ in range(len(bodies))]
         items: list[set] = [set() for _ in range(len(bodies))]
-        for offsets, raw in in_blocks(bodies):
+        for offsets, raw in in_blocks(bodies, SHARD_BYTES):
             words = block_words(offsets, raw.lower(), SIGN_BYTES)
             n_words[done : done + len(offsets)] = np.bincount(words.text, minlength=len(offsets))
             if len(words.values) and len(rows):

@@ -138,12 +138,17 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return saved(both.mapInPandas(_alike(size, percent), "a long, b long"), "near-links")
 
 
-def _neighbour_pairs(rows: DataFrame) -> DataFrame:
-    """Each text with the one that most often stands before it among the texts of a shingle."""
+def _neighbour_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Each text with the one that most often stands before it among the texts of a shingle.
+
+    This only saves work later, so pairs that share little can be left to the full search.
+    """
+    sizes = [F.col("n_shingles"), F.col("previous_size")]
     return (
-        rows.where("previous is not null")
+        rows.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         .groupBy("text_id", "previous")
-        .count()
+        .agg(F.count("*").alias("count"), F.first("need").alias("need"))
+        .where("count >= need")
         .groupBy("text_id")
         .agg(F.max_by("previous", F.struct("count", "previous")).alias("b"))
         .select(F.col("text_id").alias("a"), "b")
@@ -192,13 +197,14 @@ def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
         texts.select("text_id", "body")
         .mapInPandas(_prefix_rows(levels, shingle, percent), "token long, text_id long, n_shingles int, need int")
         .withColumn("previous", F.lag("text_id").over(by_token))
+        .withColumn("previous_size", F.lag("n_shingles").over(by_token))
         .withColumn("next", F.lead("text_id").over(by_token))
         .where("need = 0 or previous is not null or next is not null")
         .drop("next"),
         "prefixes",
     )
     shared = rows.where("need > 0")
-    near = _compared(_neighbour_pairs(shared), texts, shingle, percent)
+    near = _compared(_neighbour_pairs(shared, percent), texts, shingle, percent)
     groups = components(near)
     rest = _compared(_pairs_between_groups(shared, groups, percent), texts, shingle, percent)
     groups = components(groups.toDF("a", "b").unionByName(rest))

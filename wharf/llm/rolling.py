@@ -62,7 +62,7 @@ class Spans:
         return mixed((self._sums[starts + length] - self._sums[starts]) * self._down[starts])
 
 
-def in_blocks(bodies: Iterable[str], max_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, bytes]]:
+def in_blocks(bodies: Iterable[str], max_bytes: int = 1 << 18) -> Iterator[tuple[np.ndarray, bytes]]:
     """Join texts to blocks of about ``max_bytes``: each text's start and end in the block, and the block."""
     held, size = [], 0
     for body in bodies:
