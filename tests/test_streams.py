@@ -112,3 +112,24 @@ def test_change_stream_and_current_state_survive_restarts(spark):
     state = sorted(map(tuple, buckets.read_buckets(spark, f"{out}/current", schema).collect()), key=str)
     want = sorted(map(tuple, latest_versions(spark.createDataFrame([r for r in first + later if r[1] == "Purchase Order"], TX)).collect()), key=str)
     assert state == want
+
+
+def test_changes_differing_only_in_which_text_is_null_stay_apart(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    po = spark.read.parquet(f"{small_dir}/transactions.parquet").where(
+        "transaction_type = 'Purchase Order' and date_last_modified is not null"
+    ).limit(1)
+    bill = po.withColumn("billaddress", F.lit("x")).withColumn("shipaddress", F.lit(None).cast("string"))
+    ship = po.withColumn("billaddress", F.lit(None).cast("string")).withColumn("shipaddress", F.lit("x"))
+    assert feeds.purchase_order_changes(bill.union(ship).union(ship), 1).count() == 2
+
+
+def test_streams_only_files_of_the_named_table(spark, tmp_path):
+    import pandas as pd
+
+    for i, name in enumerate(["orders", "orders_2", "orders_archive", "orders2"]):
+        pd.DataFrame({"n": [i]}).to_parquet(tmp_path / f"{name}.parquet")
+    stream = feeds.stream_table(spark, str(tmp_path), "orders")
+    feeds.land_changes(stream, str(tmp_path / "out"), str(tmp_path / "state"))
+    assert sorted(r["n"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1]

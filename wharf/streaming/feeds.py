@@ -63,7 +63,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}{{,_[0-9]*}}.parquet").parquet(folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -110,16 +110,11 @@ def publish_status(events: DataFrame, table: str, checkpoint: str) -> None:
 def purchase_order_changes(transactions: DataFrame, run_id: int) -> DataFrame:
     """Distinct purchase-order rows with a time, rendered and stamped like the extract.
 
-    The de-duplication state is keyed by the version (id, time, status) and
-    a 64-bit hash of the whole row rather than by the row itself, so long
-    text columns never enter the state store; distinct rows of one version
-    still stay apart through the hash.
+    Rows are compared in all columns, so rows that differ only in which text
+    is NULL stay apart.
     """
     po = filter_by_type(transactions, "transaction_type", entities.PURCHASE_ORDER)
-    po = po.where(F.col(entities.MODIFIED).isNotNull())
-    cols = po.columns
-    keyed = po.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in cols]))
-    distinct = keyed.dropDuplicates(["transaction_id", entities.MODIFIED, "status", "_row_hash"]).drop("_row_hash")
+    distinct = po.where(F.col(entities.MODIFIED).isNotNull()).dropDuplicates()
     return entities.finish(distinct, run_id, newlines_removed)
 
 
