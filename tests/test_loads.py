@@ -217,3 +217,51 @@ def test_apply_steps_refuses_view_names_in_use(spark):
         assert spark.table("mine").count() == 1
     finally:
         spark.catalog.dropTempView("mine")
+
+
+def test_empty_snapshot_and_rerun_on_a_later_day(spark):
+    wh = warehouse(spark)
+    log = loads.RunLog(spark, wh.log, 1)
+    df = spark.createDataFrame([(1,), (2,)], "x bigint")
+    loads.load_entity(spark, wh, "E", df, 1, dt.date(2016, 1, 4), log)
+    loads.load_entity(spark, wh, "E", df.where("x > 1"), 1, dt.date(2016, 1, 5), log)
+    assert landing.run_load_dates(spark, wh.landing, "E", 1) == [dt.date(2016, 1, 4)]
+    assert [r["x"] for r in landing.read_landing(spark, wh.landing, "E").collect()] == [2]
+    loads.load_entity(spark, wh, "E", df.where("x > 2"), 1, dt.date(2016, 1, 6), log)
+    assert landing.read_landing(spark, wh.landing, "E").count() == 0
+    assert staging.read_table(spark, wh.staging("E")).count() == 0
+
+
+def test_run_landed_under_two_dates_is_replaced_whole(spark):
+    wh = warehouse(spark)
+    df = spark.createDataFrame([(1,), (2,)], "x bigint")
+    for day in (4, 5):
+        landing.write_landing(df, wh.landing, "E", dt.date(2016, 1, day), 1)
+    loads.load_entity(spark, wh, "E", df.limit(1), 1, dt.date(2016, 1, 6), loads.RunLog(spark, wh.log, 1))
+    assert landing.read_landing(spark, wh.landing, "E").count() == 1
+
+
+def test_staging_write_that_fails_halfway_can_be_repeated(spark):
+    path = warehouse(spark).staging("X")
+    df = spark.range(4).repartition(2)
+    staging.replace_table(spark, df, path)
+    # A made-up fault in one row, after the write began.
+    broken = df.select(F.when(F.col("id") == 3, F.raise_error(F.lit("made up"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        staging.replace_table(spark, broken, path)
+    assert staging.read_table(spark, path).count() == 4
+    staging.replace_table(spark, df.limit(1), path)
+    assert staging.read_table(spark, path).count() == 1
+
+
+def test_failed_upload_is_logged(spark, monkeypatch):
+    wh = warehouse(spark)
+
+    def unavailable(*args):
+        raise OSError("made-up outage for the test")
+
+    monkeypatch.setattr(loads, "_publish", unavailable)
+    with pytest.raises(OSError):
+        loads.load_entity(spark, wh, "E", spark.range(1), 1, dt.date(2016, 1, 4), loads.RunLog(spark, wh.log, 1))
+    events = sorted((r["phase"], r["event"]) for r in loads.read_events(spark, wh.log).collect())
+    assert events == [("extract", "end"), ("extract", "start"), ("upload", "error"), ("upload", "start")]

@@ -265,6 +265,9 @@ def load_entity(
     ``stage`` replaces the staging table from the landed rows; by default a
     new committed version of the Parquet staging table.  With
     ``skip_empty`` an empty extract leaves staging as it was.
+
+    A run that was landed before keeps its first load date, so a rerun on a
+    later day replaces the run's rows.
     """
     stage = stage or (lambda s, df, path: staging.replace_table(s, df, path))
     metrics = {}
@@ -272,6 +275,10 @@ def load_entity(
         metrics["max_modified"] = F.max(parse_timestamp(F.col(modified_col)))
     try:
         log.event(entity, "extract", "start")
+        earlier = landing.run_load_dates(spark, wh.landing, entity, run_id)
+        load_date = earlier[0] if earlier else load_date
+        for other in earlier[1:]:
+            landing.write_landing(extract.limit(0), wh.landing, entity, other, run_id)
         landed = landing.write_landing(extract, wh.landing, entity, load_date, run_id, metrics)
         log.event(entity, "extract", "end", rows=landed.rows)
     except Exception as exc:
@@ -280,8 +287,13 @@ def load_entity(
         raise
     result = LoadResult(entity, run_id, landed.rows, load_date, new_mark=landed.metrics.get("max_modified"))
     log.event(entity, "upload", "start")
-    _publish(spark, wh, entity, run_id, log.run_mode, load_date, landed.rows, clock)
-    log.event(entity, "upload", "end")
+    try:
+        _publish(spark, wh, entity, run_id, log.run_mode, load_date, landed.rows, clock)
+        log.event(entity, "upload", "end")
+    except Exception as exc:
+        log.event(entity, "upload", "error", message=f"upload failed for {entity}: {type(exc).__name__}")
+        log.flush()
+        raise
     log.event(entity, "load", "start")
     try:
         if not (skip_empty and landed.rows == 0):

@@ -133,9 +133,9 @@ def nightly_load(
             # The fact is extracted and landed as usual, but not loaded.
             mark = committed_mark(spark, wh.marks, fact)
             log.event(fact, "extract", "start")
-            landed = landing.write_landing(
-                entities.FACTS[fact](src, run_id, mark), wh.landing, fact, log.clock().date(), run_id
-            )
+            earlier = landing.run_load_dates(spark, wh.landing, fact, run_id)
+            day = earlier[0] if earlier else log.clock().date()
+            landed = landing.write_landing(entities.FACTS[fact](src, run_id, mark), wh.landing, fact, day, run_id)
             log.event(fact, "extract", "end", rows=landed.rows)
             log.event(fact, "load", "error", message=f"load of {fact} blocked by a failed dimension")
             log.flush()
@@ -196,9 +196,8 @@ def reprocess(
     for row in plan.collect():
         entity = row["entity"]
         if entity in entities.DIMENSIONS:
-            day = landing.run_load_date(spark, wh.landing, entity, run_id) or log.clock().date()
             extract = entities.DIMENSIONS[entity](src, run_id, FULL_LOAD_MARK)
-            load_entity(spark, wh, entity, extract, run_id, day, log)
+            load_entity(spark, wh, entity, extract, run_id, log.clock().date(), log)
         elif entity in entities.FACTS:
             reprocess_fact(spark, wh, src, run_id, committed_mark(spark, wh.marks, entity), entity)
         else:

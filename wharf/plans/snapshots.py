@@ -17,7 +17,7 @@ from wharf.operators.columns import FULL_LOAD_MARK
 from wharf.plans import entities
 from wharf.plans.loads import RunLog, Warehouse, load_dimension, load_entity, load_fact
 from wharf.session import fresh_folder
-from wharf.sources import landing, staging
+from wharf.sources import staging
 from wharf.sources.tables import Sources
 
 DEFAULT_RUN_ID = 1
@@ -132,10 +132,9 @@ def reprocess_fact(
     run is logged in ``Re-Process`` mode.  Marks are not moved: a
     re-process repeats an old run, it does not advance the increment.
     """
-    load_date = landing.run_load_date(spark, wh.landing, entity, run_id) or today or dt.date.today()
     log = RunLog(spark, wh.log, run_id, run_mode=REPROCESS)
     extract = entities.FACTS[entity](src, run_id, mark)
-    load_entity(spark, wh, entity, extract, run_id, load_date, log)
+    load_entity(spark, wh, entity, extract, run_id, today or dt.date.today(), log)
     return staged_rows(spark, wh, entity, extract)
 
 

@@ -1,10 +1,10 @@
 """The landing area: every extract kept under its entity, load date and run id.
 
 Layout: ``<root>/<ENTITY>/load_date=<yyyy-MM-dd>/run_id=<n>/part-*.parquet``.
-Writes use dynamic partition overwrite, so a run replaces only its own
-partition and earlier runs stay.  Reads filter on the partition columns,
-which Spark turns into partition pruning: only the chosen run's files are
-listed and opened.
+A run writes straight to its own folder, so it replaces only its own rows and
+earlier runs stay.  An empty extract leaves a file that has only the schema.
+Reads filter on the partition columns, which Spark turns into partition
+pruning: only the chosen run's files are opened.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+RUN_FOLDER = "load_date={}/run_id={}"
+
+
 @dataclass
 class Landed:
     path: str
@@ -27,6 +30,10 @@ def entity_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{entity}"
 
 
+def run_folder(root: str, entity: str, load_date: dt.date, run_id: int) -> str:
+    return f"{entity_path(root, entity)}/{RUN_FOLDER.format(load_date.isoformat(), run_id)}"
+
+
 def write_landing(
     df: DataFrame,
     root: str,
@@ -44,20 +51,9 @@ def write_landing(
     obs = Observation(f"landing_{entity}")
     exprs = [F.count(F.lit(1)).alias("rows")]
     exprs += [e.alias(k) for k, e in (metrics or {}).items()]
-    out = df.observe(obs, *exprs).select(
-        "*",
-        F.lit(load_date).cast("date").alias("load_date"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-    )
-    path = entity_path(root, entity)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date", "run_id")
-        .parquet(path)
-    )
+    df.observe(obs, *exprs).write.mode("overwrite").parquet(run_folder(root, entity, load_date, run_id))
     got = dict(obs.get)
-    return Landed(path, int(got.pop("rows")), got)
+    return Landed(entity_path(root, entity), int(got.pop("rows")), got)
 
 
 def read_landing(
@@ -95,19 +91,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def run_load_date(spark: SparkSession, root: str, entity: str, run_id: int) -> dt.date | None:
-    """The load date under which ``run_id`` was landed, if it was.
-
-    Only partition values are read; the answer is one value per run.
-    """
-    if not exists(spark, entity_path(root, entity)):
-        return None
-    dates = (
-        read_landing(spark, root, entity, run_id=run_id)
-        .select("load_date")
-        .distinct()
-        .orderBy("load_date")
-        .limit(1)
-        .collect()
-    )
-    return dates[0][0] if dates else None
+def run_load_dates(spark: SparkSession, root: str, entity: str, run_id: int) -> list[dt.date]:
+    """The load dates under which ``run_id`` was landed, the first one first; only folder names are read."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{entity_path(root, entity)}/{RUN_FOLDER.format('*', run_id)}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(dt.date.fromisoformat(f.getPath().getParent().getName().partition("=")[2]) for f in found)

@@ -2,9 +2,10 @@
 
 **Replaced tables.**  A staging table holds exactly the current extract.
 Parquet folders cannot be replaced in place without a window in which
-readers see a partial table, so each replacement writes a new version
-folder and, only after Spark's job commit succeeded, records the version in
-``_committed/``.  Readers open the highest committed version.  The first
+readers see a partial table, so each replacement writes a new folder of its
+own and, only after Spark's job commit succeeded, records the folder's name in
+``_committed/``.  What a failed write leaves behind is never read and is in no
+later write's way.  Readers open the highest committed version.  The first
 version fixes the table's definition (column names, order and types);
 later versions are cast to it and must carry the same columns.
 
@@ -32,27 +33,24 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+def _committed(spark: SparkSession, table_path: str) -> list[str]:
+    """Folder names of the committed versions, in order."""
     jvm, p, fs = _fs(spark, f"{table_path}/{COMMITS}")
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(name for name in names if name.startswith(VERSION_PREFIX))
 
 
-def _version_dir(table_path: str, version: int) -> str:
-    return f"{table_path}/{VERSION_PREFIX}{version:09d}"
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    return [int(name[len(VERSION_PREFIX):].partition("-")[0]) for name in _committed(spark, table_path)]
 
 
 def table_definition(spark: SparkSession, table_path: str) -> T.StructType | None:
-    versions = committed_versions(spark, table_path)
-    if not versions:
+    folders = _committed(spark, table_path)
+    if not folders:
         return None
-    return spark.read.parquet(_version_dir(table_path, versions[0])).schema
+    return spark.read.parquet(f"{table_path}/{folders[0]}").schema
 
 
 def replace_table(
@@ -74,19 +72,19 @@ def replace_table(
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in definition.fields])
     versions = committed_versions(spark, table_path)
     version = (versions[-1] + 1) if versions else 1
-    target = _version_dir(table_path, version)
-    df.write.mode("errorifexists").parquet(target)
-    jvm, marker, fs = _fs(spark, f"{table_path}/{COMMITS}/{VERSION_PREFIX}{version:09d}")
+    folder = f"{VERSION_PREFIX}{version:09d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{table_path}/{folder}")
+    jvm, marker, fs = _fs(spark, f"{table_path}/{COMMITS}/{folder}")
     fs.create(marker, False).close()
     return version
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows of the latest committed version."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
+    folders = _committed(spark, table_path)
+    if not folders:
         raise FileNotFoundError(f"no committed version of {table_path}")
-    return spark.read.parquet(_version_dir(table_path, versions[-1]))
+    return spark.read.parquet(f"{table_path}/{folders[-1]}")
 
 
 def read_table_or_empty(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
