@@ -8,8 +8,9 @@ shared shingles saves it most comparisons.  A pair is compared once it shares as
 many as the less demanding of its two texts asks for.
 
 Large groups of near copies would give a pair for any two members.  So every text is
-first compared with one neighbour, which joins most of a group, and then only pairs
-between different groups are left.
+first compared with one hub, the most typical text that it shares shingles with.  This
+joins most of a group, and then only pairs between different groups are left.  Among
+those, the distances to a common hub already tell many pairs too far apart.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
@@ -29,11 +30,13 @@ from wharf.llm.text import SPACES
 SHINGLE = 5
 PERCENT = 75
 #: Shared shingles that a text may ask for.
-MATCHES = np.array([1, 2, 4, 8])
+MATCHES = np.array([1, 2, 4, 8, 16, 32])
 #: Cost of one more row in the prefix table and of comparing two texts, in rows joined.
 ROW_COST, COMPARE_COST = 2.0, 50.0
 #: Shingles are counted in so many cells; what is counted has this size for any input.
 CELLS = 1 << 16
+#: Shingle hashes that a task keeps while it compares texts.
+KEPT = 1 << 21
 
 
 def _shingles(bodies: pd.Series, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -93,7 +96,10 @@ def _prefix_rows(levels: np.ndarray, size: int, percent: int):
                 need = np.minimum(MATCHES[:, None], must_share)
                 joined = expected[first + n - must_share + need] - expected[first]
                 cost = ROW_COST * need + joined + COMPARE_COST * joined / need
-                need = need[np.argmin(cost, axis=0), np.arange(len(n))]
+                best = np.argmin(cost, axis=0), np.arange(len(n))
+                need = need[best]
+                # A text without edits of its own has the most common shingles.
+                typical = (joined[best] / (n - must_share + need)).astype(np.float32)
 
                 row = np.repeat(np.arange(len(n)), n)
                 inside = np.arange(len(text)) - first[row] < (n - must_share + need)[row]
@@ -104,29 +110,37 @@ def _prefix_rows(levels: np.ndarray, size: int, percent: int):
                     "text_id": np.concatenate([own[row[inside]], own]),
                     "n_shingles": np.concatenate([n[row[inside]], n]).astype(np.int32),
                     "need": np.concatenate([need[row[inside]], np.zeros(len(n), np.int64)]).astype(np.int32),
+                    "typical": np.concatenate([typical[row[inside]], typical]),
                 }
 
     return lambda frames: in_batches(parts(frames))
 
 
 def _alike(size: int, percent: int):
-    """Pairs whose sets are alike; pairs of one text mostly follow each other, and its set is kept meanwhile."""
+    """Distance of each pair's sets, and whether they are alike.
+
+    Pairs of a group mostly follow each other, so sets are kept until they fill ``KEPT`` hashes.
+    """
 
     def shingle_set(body: str) -> np.ndarray:
         return np.unique(np.concatenate([h for _, _, h in _shingles(pd.Series([body]), size)]))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, kept = None, None
+        kept, size_kept = {}, 0
         for frame in frames:
             found = []
             for a, b, body_a, body_b in frame.itertuples(index=False):
-                if b != last:
-                    last, kept = b, shingle_set(body_b)
-                own = shingle_set(body_a)
-                shared = len(np.intersect1d(own, kept, assume_unique=True))
-                if 100 * shared >= percent * (len(own) + len(kept) - shared):
-                    found.append((a, b))
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                for key, body in ((a, body_a), (b, body_b)):
+                    if key not in kept:
+                        if size_kept > KEPT:
+                            kept, size_kept = {k: kept[k] for k in (a, b) if k in kept}, 0
+                        kept[key] = shingle_set(body)
+                        size_kept += len(kept[key])
+                one, other = kept[a], kept[b]
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                union = len(one) + len(other) - shared
+                found.append((a, b, 1 - shared / union, 100 * shared >= percent * union))
+            yield pd.DataFrame(found, columns=["a", "b", "distance", "alike"])
 
     return compare
 
@@ -135,36 +149,45 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     one = texts.select(F.col("text_id").alias("a"), F.col("body").alias("body_a"))
     other = texts.select(F.col("text_id").alias("b"), F.col("body").alias("body_b"))
     both = pairs.join(one, "a").join(other, "b").select("a", "b", "body_a", "body_b")
-    return saved(both.mapInPandas(_alike(size, percent), "a long, b long"), "near-links")
+    return saved(both.mapInPandas(_alike(size, percent), "a long, b long, distance double, alike boolean"), "compared")
 
 
-def _neighbour_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Each text with the one that most often stands before it among the texts of a shingle.
+def _hub_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Each text with the hub of most of its shingles.
 
     This only saves work later, so pairs that share little can be left to the full search.
     """
-    sizes = [F.col("n_shingles"), F.col("previous_size")]
+    sizes = [F.col("n_shingles"), F.col("hub_size")]
     return (
-        rows.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .groupBy("text_id", "previous")
+        rows.where((F.col("hub") != F.col("text_id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+        .groupBy("text_id", "hub")
         .agg(F.count("*").alias("count"), F.first("need").alias("need"))
         .where("count >= need")
         .groupBy("text_id")
-        .agg(F.max_by("previous", F.struct("count", "previous")).alias("b"))
+        .agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
         .select(F.col("text_id").alias("a"), "b")
     )
 
 
-def _pairs_between_groups(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _after_prefix(n_shingles: Column, need: Column, percent: int) -> Column:
+    """How many shingles of a text stand after its prefix."""
+    return F.ceil(n_shingles * percent / 100) - need
+
+
+def _pairs_between_groups(rows: DataFrame, groups: DataFrame, from_hub: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts of different groups that share enough of their prefixes.
 
     In each shingle's list the largest group is joined with the others only, so
-    its own members never meet.
+    its own members never meet.  Distances obey the triangle inequality: two texts
+    are at least as far apart as their distances to the same hub differ.
     """
+    known = groups.withColumnRenamed("node", "text_id").join(
+        from_hub.select(F.col("a").alias("text_id"), F.col("b").alias("hub"), "distance"), "text_id", "full"
+    )
     rows = saved(
-        rows.join(splittable(groups.withColumnRenamed("node", "text_id")), "text_id", "left").select(
-            "token", "text_id", "n_shingles", "need", F.coalesce("root", "text_id").alias("root")
-        ),
+        rows.select("token", "text_id", "n_shingles", "need")
+        .join(splittable(known), "text_id", "left")
+        .withColumn("root", F.coalesce("root", "text_id")),
         "grouped-prefixes",
     )
     largest = (
@@ -179,12 +202,21 @@ def _pairs_between_groups(rows: DataFrame, groups: DataFrame, percent: int) -> D
     a, b = mixed.where("root <> main").alias("a"), mixed.alias("b")
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.text_id") < F.col("b.text_id"))
     sizes = [F.col(f"{side}.n_shingles") for side in "ab"]
+    apart = F.when(F.col("a.hub") == F.col("b.hub"), F.abs(F.col("a.distance") - F.col("b.distance")))
+    # The margin covers rounding.
+    near = F.coalesce(apart, F.lit(0.0)) <= 1 - percent / 100 + 1e-9
     return (
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root")) & once)
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        .where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & near)
         .groupBy(F.least("a.text_id", "b.text_id").alias("a"), F.greatest("a.text_id", "b.text_id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
-        .where("shared >= need")
+        .agg(
+            F.count("*").alias("shared"),
+            F.min(F.least("a.need", "b.need")).alias("need"),
+            F.max(F.greatest(*(_after_prefix(F.col(f"{side}.n_shingles"), F.col(f"{side}.need"), percent) for side in "ab"))).alias("rest"),
+            F.max(sizes[0] + sizes[1]).alias("both"),
+        )
+        # At best, all shingles after the prefix that ends first are shared too.
+        .where((F.col("shared") >= F.col("need")) & ((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * F.col("both")))
         .select("a", "b")
     )
 
@@ -192,22 +224,25 @@ def _pairs_between_groups(rows: DataFrame, groups: DataFrame, percent: int) -> D
 def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
     """For each text with words: ``text_id``, ``first_id``, ``root`` (of its group), ``n_shingles`` and ``component_id``."""
     levels = _levels(texts, shingle)
-    by_token = Window.partitionBy("token").orderBy("text_id")
+    by_token = Window.partitionBy("token").orderBy(F.desc("typical"), "text_id")
+    so_far = by_token.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = saved(
         texts.select("text_id", "body")
-        .mapInPandas(_prefix_rows(levels, shingle, percent), "token long, text_id long, n_shingles int, need int")
-        .withColumn("previous", F.lag("text_id").over(by_token))
-        .withColumn("previous_size", F.lag("n_shingles").over(by_token))
+        .mapInPandas(
+            _prefix_rows(levels, shingle, percent), "token long, text_id long, n_shingles int, need int, typical float"
+        )
+        .withColumn("hub", F.first("text_id").over(so_far))
+        .withColumn("hub_size", F.first("n_shingles").over(so_far))
         .withColumn("next", F.lead("text_id").over(by_token))
-        .where("need = 0 or previous is not null or next is not null")
-        .drop("next"),
+        .where("need = 0 or hub <> text_id or next is not null")
+        .drop("next", "typical"),
         "prefixes",
     )
     shared = rows.where("need > 0")
-    near = _compared(_neighbour_pairs(shared, percent), texts, shingle, percent)
-    groups = components(near)
-    rest = _compared(_pairs_between_groups(shared, groups, percent), texts, shingle, percent)
-    groups = components(groups.toDF("a", "b").unionByName(rest))
+    from_hub = _compared(_hub_pairs(shared, percent), texts, shingle, percent)
+    groups = components(from_hub.where("alike").select("a", "b"))
+    rest = _compared(_pairs_between_groups(shared, groups, from_hub, percent), texts, shingle, percent)
+    groups = components(groups.toDF("a", "b").unionByName(rest.where("alike").select("a", "b")))
 
     members = (
         rows.where("need = 0")
