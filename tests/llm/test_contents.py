@@ -112,7 +112,7 @@ def test_urls(spark):
         ("http://a.net/es/1", "net/es/"), ("https://net/fr/#", "net/fr/"), ("a.com/", None), (None, None), ("", None), ("http://b.com", None),
     ]
     pages = spark.createDataFrame(rows, "url string, rule string")
-    model = urls.train_url_model(urls.labelled_by_rules(pages))
+    model = urls.train_url_model(urls.labelled_urls(spark))
     judged = urls.judge_urls(pages.withColumnRenamed("rule", "wanted"), model).collect()
     assert len(judged) == len(rows)
     for r in judged:
@@ -120,6 +120,23 @@ def test_urls(spark):
     assert [(r["host"], r["path"]) for r in judged if r["url"] in (None, "", "a.com/")] == [("", "")] * 3
 
 
+def test_url_model_judges_names_not_domains_or_languages(spark):
+    # Made-up hosts that are not in the labelled table.
+    names = {
+        "allow": ["ththon", "tionble", "m.therin", "blog.ththsh", "old-bridge", "www.lake-school", "bird-atlas", "kirchenchor", "fromagerie", "zapateria"],
+        "block": ["casino-gold", "www.crazy-bets", "discount-pills", "m.adult-films", "ads-network", "spam-hub", "poker-stars-club", "quick-loans"],
+    }
+    assert not {n.split(".")[-1] for ns in names.values() for n in ns} & {*urls.ORDINARY_NAMES, *urls.SPAM_NAMES}
+    places = ["net/en", "net/de", "org/en", "org/de", "org/fr", "org/es"]
+    rows = [(f"http://{n}.example.{p}/{i}77", v) for v, ns in names.items() for n in ns for i, p in enumerate(places)]
+    pages = spark.createDataFrame(rows, "url string, wanted string")
+    judged = urls.judge_urls(pages, urls.train_url_model(urls.labelled_urls(spark))).collect()
+    assert all(r["rule"] is None for r in judged)
+    for verdict in names:
+        right = [r["verdict"] == verdict for r in judged if r["wanted"] == verdict]
+        assert sum(right) >= 0.9 * len(right), {r["host"] for r in judged if r["wanted"] == verdict != r["verdict"]}
+
+
 def test_licences_of_odd_texts(table):
     found = licenses.find_licenses(table.where("doc_id < 10000")).collect()
     assert not any(r["licenses"] for r in found)

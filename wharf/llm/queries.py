@@ -64,9 +64,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict for every page's URL; URLs that a rule settles train the model for the others."""
+    """Verdict for every page's URL, by a rule or else by the model."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    model = urls.train_url_model(urls.labelled_by_rules(pages))
+    model = urls.train_url_model(urls.labelled_urls(spark))
     return urls.judge_urls(pages, model).select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -2,17 +2,20 @@
 
 The model reads the host and the path as overlapping character n-grams, hashed
 into a fixed number of features, and is trained from a small labelled URL table.
+The labels do not depend on the rules, so the model judges what a host is called
+and not which top-level domain or language it has.
 """
 
 from __future__ import annotations
 
+import itertools
 import string
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rules of (verdict, host and path); a rule also fits subdomains and longer paths.
@@ -27,6 +30,34 @@ RULES = (
 MAX_LABELLED = 5_000
 FEATURES = 1 << 14
 
+#: Made-up names of ordinary hosts, in several languages.
+ORDINARY_NAMES = """
+    library museum garden-club weather city-council school-news river-valley recipes cooking history science-daily
+    maths-forum physics open-source python-docs data-notes music-archive jazz-band film-review theatre poetry novels
+    hiking mountain-huts cycling football-results chess train-times airport-info harbour travel-diary maps photo-album
+    painting architecture carpentry knitting pottery bakery farm-shop bookshop hospital clinic-hours family-doctor
+    university research-lab astronomy biology geology village-hall parish volunteers charity courthouse parliament
+    election-results local-paper morning-post radio television wiki encyclopedia dictionary grammar translation
+    startup engineering robotics electronics hardware software support helpdesk jobs careers insurance savings-bank
+    stadtwerke bibliothek gartenbau nachrichten wetterdienst rathaus schule kochbuch wanderverein buchhandlung
+    mairie librairie jardinage actualites meteo recettes ecole musee-municipal voyage cinema-quartier
+    ayuntamiento noticias biblioteca-central cocina escuela jardines museo viajes deportes tiempo-hoy
+    anna-writes thomas-notes other-thoughts the-gathering then-and-now thursday-group northern-lights weathering
+    smith-and-sons brothers three-rivers station nation-builders thinking-aloud tables-and-chairs shared-house
+""".split()
+#: Words that mark hosts for gambling, pills, adult content, advertising, dubious loans and link farms.
+SPAM_NAMES = """
+    casino casinos slots jackpot poker bets bet betting free-bets win-big win-money winner free-spins lottery lotto roulette
+    viagra cialis pills cheap-pills cheap-meds weight-loss
+    adult adult-video xxx porn sex sexy cams webcam-girls escorts
+    ads ad-server click-ads popup-ads tracker track-clicks banner-ads
+    loans payday-loans free-money get-rich free-iphone claim-prize
+    spam spam-links spam-blog mass-spam link-farm seo-links buy-followers replica-watches cheap-replica
+    sofortkredit wetten potenzpillen gratis-casino pilules apuestas pastillas prestamos-rapidos
+""".split()
+TOP_LEVEL_DOMAINS = ("com", "net", "org")
+LANGUAGES = ("en", "de", "fr", "es")
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path; both empty for NULL and for texts without ``://``."""
@@ -57,6 +88,25 @@ def _with_ngrams(urls: DataFrame) -> DataFrame:
     return urls.withColumn("ngrams", F.concat(*(runs(t, m, n) for t, m in ((host, "h:"), (path, "p:")) for n in (3, 4))))
 
 
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """A small made-up table of ``url`` and ``verdict``: spam hosts to block, ordinary ones to allow.
+
+    Every name occurs once under each top-level domain and in each language, so
+    neither says anything about the verdict.  It stands alone or beside an
+    ordinary name, so one spam word is enough to block.
+    """
+    rows = []
+    for verdict, names in (("allow", ORDINARY_NAMES), ("block", SPAM_NAMES)):
+        for i, name in enumerate(names):
+            for j, (domain, lang) in enumerate(itertools.product(TOP_LEVEL_DOMAINS, LANGUAGES)):
+                other = ORDINARY_NAMES[(7 * i + 11 * j + 1) % len(ORDINARY_NAMES)]
+                host = (name, f"{name}-{other}", f"{other}-{name}")[(i + j) % 3]
+                prefix, ending = ("", "www.", "m.", "blog.")[(i + j // 4 + j) % 4], ("", "/", ".html")[(i + j // 3) % 3]
+                number = 1 + (7919 * (12 * i + j)) % 9973
+                rows.append((f"https://{prefix}{host}.example.{domain}/{lang}/{number}{ending}", verdict))
+    return spark.createDataFrame(rows, "url string, verdict string")
+
+
 def train_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED, url: str = "url") -> PipelineModel:
     """Fit the model from a table of ``url`` and ``verdict`` (allow or block).
 
@@ -101,9 +151,3 @@ def judge_urls(
         probability.alias("block_probability"),
         F.coalesce("fitting.verdict", F.when(probability >= 0.5, "block").otherwise("allow")).alias("verdict"),
     )
-
-
-def labelled_by_rules(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url: str = "url") -> DataFrame:
-    """The rows that a rule settles, as a labelled table of ``url`` and ``verdict``."""
-    found = _longest_rule(*host_and_path(F.col(url)), rules)
-    return pages.select(F.col(url), found["verdict"].alias("verdict")).where(F.col("verdict").isNotNull())
