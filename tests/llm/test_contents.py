@@ -82,6 +82,20 @@ def test_personal_data(spark, table):
         assert found == plain_pii(r["text"] or ""), r["doc_id"]
 
 
+def test_numbers_side_by_side_are_found_apart(spark):
+    # Cards and phone numbers are made up for the test.
+    rows = [
+        ("a 4111111111111111 5500000000000004 b", {("joined_card", "4111111111111111"), ("joined_card", "5500000000000004")}),
+        ("des +1 (826) 555-4081 190.137.223.204 du", {("joined_phone", "+1 (826) 555-4081"), ("ip", "190.137.223.204")}),
+        ("20150102 20150103 20150104 20150105 20150106", set()),
+    ]
+    texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "n int, text string")
+    found = pii.find_pii(texts, pii.train_pii_model(spark)).withColumn("clean", pii.redacted("text", "pii")).collect()
+    for r in found:
+        assert {(s["kind"], r["text"][s["start"] : s["end"]]) for s in r["pii"]} == rows[r["n"]][1]
+    assert {r["clean"] for r in found} == {"a [CARD] [CARD] b", "des [PHONE] [IP] du", rows[2][0]}
+
+
 def test_quality(table):
     for r in quality.judge_quality(table).collect():
         found = tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"))

@@ -4,7 +4,8 @@ Generators with high recall propose spans that may overlap.  Spans in a strict
 format (e-mail, IP address, payment card, international phone number) are taken
 as they are.  All others are looser forms, such as local phone numbers; boosted
 trees score them by format and context, and those above a threshold calibrated
-for their kind are added.  The trees become one column expression, so scoring
+for their kind are added.  Numbers side by side can form one run of digits that
+fits no strict format; its parts are judged like looser forms.  The trees become one column expression, so scoring
 needs no shuffle.
 """
 
@@ -25,7 +26,8 @@ from pyspark.sql import types as T
 from wharf.llm.text import let
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-LOOSE_KINDS = ("hidden_email", "local_phone", "account")
+JOINED_KINDS = ("joined_card", "joined_phone")
+LOOSE_KINDS = ("hidden_email", "local_phone", "account", *JOINED_KINDS)
 KINDS = BASE_KINDS + LOOSE_KINDS
 
 LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -39,13 +41,16 @@ LOOSE = {
     "local_phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[ ./-][0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b"),
 }
+GROUP = re.compile("[0-9]+")
+#: Cards are printed in at most so many groups of digits.
+CARD_GROUPS = 5
 CONTACT = re.compile(r"(?i)\b(call|phone|tel|mobile|cell|fax|reach|contact|dial|ring|write|mail|iban|account|pay|transfer)")
 REFERENCE = re.compile(r"(?i)\b(order|invoice|version|release|dated?|isbn|part|serial|ticket|section|page|ref|build|no)\b")
 CONTEXT_CHARS = 40
 #: What the trees see of a span, in this order.
 FEATURES = (
     "digits", "letters", "groups", "longest_group", "first_group", "last_group",
-    "brackets", "dots", "dashes", "contact_word", "reference_word",
+    "brackets", "dots", "dashes", "contact_word", "reference_word", "joined",
 )
 SPAN_FIELDS = {
     "rank": T.IntegerType(), "start": T.IntegerType(), "end": T.IntegerType(),
@@ -58,6 +63,11 @@ def _luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _is_card(run: str) -> bool:
+    digits = run.replace(" ", "").replace("-", "")
+    return 13 <= len(digits) <= 19 and _luhn(digits)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """From each @ outwards, so that long runs without one cost nothing."""
     done = 0
@@ -80,21 +90,54 @@ def strict_spans(text: str) -> Iterator[tuple[str, int, int]]:
         if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
-        digits = m.group().replace(" ", "").replace("-", "")
-        if 13 <= len(digits) <= 19 and _luhn(digits):
+        if _is_card(m.group()):
             yield "card", *m.span()
     for m in PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, m.group())) <= 15:
             yield "phone", *m.span()
 
 
-def _features(text: str, start: int, end: int) -> list[float]:
+def _joined_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Groups in a row that make a card number, in runs of digits that are none as a whole."""
+    for m in CARD.finditer(text):
+        if m.end() - m.start() <= 13 or _is_card(m.group()):
+            continue
+        groups = [g.span() for g in GROUP.finditer(text, *m.span())]
+        for i, (start, _) in enumerate(groups):
+            for _, end in groups[i : i + CARD_GROUPS]:
+                if end - start >= 13 and (start, end) != m.span() and _is_card(text[start:end]):
+                    yield start, end
+
+
+def _joined_phones(text: str) -> Iterator[tuple[int, int]]:
+    """Beginnings, up to a space, of international numbers that run on into other digits."""
+    for m in PHONE.finditer(text):
+        if sum(map(str.isdigit, m.group())) <= 15:
+            continue
+        digits = 0
+        for g in GROUP.finditer(text, *m.span()):
+            digits += g.end() - g.start()
+            if digits > 15:
+                break
+            if digits >= 9 and text[g.end()] == " ":
+                yield m.start(), g.end()
+
+
+def _loose_spans(text: str) -> Iterator[tuple[str, Iterator[tuple[int, int]]]]:
+    """For each loose kind its spans by start."""
+    for kind, pattern in LOOSE.items():
+        yield kind, (m.span() for m in pattern.finditer(text))
+    yield "joined_card", _joined_cards(text)
+    yield "joined_phone", _joined_phones(text)
+
+
+def _features(text: str, start: int, end: int, kind: str) -> list[float]:
     span, before = text[start:end], text[max(0, start - CONTEXT_CHARS) : start]
     groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
     counts = (
         sum(groups), sum(map(str.isalpha, span)), len(groups), max(groups), groups[0], groups[-1],
         span.count("(") + span.count("["), span.count("."), span.count("-"),
-        bool(CONTACT.search(before)), bool(REFERENCE.search(before)),
+        bool(CONTACT.search(before)), bool(REFERENCE.search(before)), kind in JOINED_KINDS,
     )
     return [float(x) for x in counts]
 
@@ -105,13 +148,13 @@ def _candidates(text: str | None) -> list[tuple]:
         return []
     found = [(KINDS.index(kind), start, end, kind, None) for kind, start, end in strict_spans(text)]
     taken = sorted((start, end) for _, start, end, _, _ in found)
-    for kind, pattern in LOOSE.items():
+    for kind, spans in _loose_spans(text):
         touching = 0
-        for m in pattern.finditer(text):
-            while touching < len(taken) and taken[touching][1] <= m.start():
+        for start, end in spans:
+            while touching < len(taken) and taken[touching][1] <= start:
                 touching += 1
-            if touching == len(taken) or taken[touching][0] >= m.end():
-                found.append((KINDS.index(kind), *m.span(), kind, _features(text, *m.span())))
+            if touching == len(taken) or taken[touching][0] >= end:
+                found.append((KINDS.index(kind), start, end, kind, _features(text, start, end, kind)))
     return found
 
 
@@ -121,6 +164,11 @@ def candidate_spans(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: [dict(zip(SPAN_FIELDS, span)) for span in _candidates(text)])
 
 
+def _filled(shape: str, rng: random.Random) -> str:
+    """The shape with a random digit for every 9."""
+    return "".join(str(rng.randint(0, 9)) if c == "9" else c for c in shape)
+
+
 def labelled_examples(seed: int = 1, each: int = 150) -> list[tuple[str, bool]]:
     """Made-up sentences that each hold one loose candidate, and whether it is personal.
 
@@ -130,7 +178,7 @@ def labelled_examples(seed: int = 1, each: int = 150) -> list[tuple[str, bool]]:
     rng = random.Random(seed)
 
     def digits(shape: str) -> str:
-        return "".join(str(rng.randint(0, 9)) if c == "9" else c for c in shape)
+        return _filled(shape, rng)
 
     personal = {
         "phone": ["(999) 555-0999", "999-555-0999", "099 555 0199", "(099) 5555 0199"],
@@ -161,6 +209,35 @@ def labelled_examples(seed: int = 1, each: int = 150) -> list[tuple[str, bool]]:
     return rows
 
 
+def joined_examples(seed: int = 1, each: int = 150) -> list[tuple[str, bool]]:
+    """Made-up runs of digits: cards and phone numbers beside other numbers, or columns of figures."""
+    rng = random.Random(seed)
+
+    def card(shape: str) -> str:
+        start = _filled(shape[:-1], rng)
+        return next(start + str(d) for d in range(10) if _is_card(start + str(d)))
+
+    def figures(n: int) -> str:
+        return " ".join(_filled("9" * rng.randint(1, 6), rng) for _ in range(n))
+
+    cards = ["9" * 16, "9999 9999 9999 9999", "9999-9999-9999-9999", "3999 999999 99999"]
+    phones = ["+1 (999) 555-0999", "+49 (99) 5555-0199", "+44 99 5555 0199", "+1 999 555 0199"]
+    beside = ["9" * 16, "9999 9999 9999 9999", "99 99 999", "19.99.99.99"]
+    columns = ["99999 99999 9 ", "20990999 20990999 ", "999999 9999999 ", "999 9999 99 "]
+    changes = ["9.99 9.99 9.99 ", "9 9 9 9 9 9 ", "99.9 9.9 99.9 "]
+    rows = []
+    for _ in range(each):
+        for lead in ("pay with ", "and ", "", "order "):
+            rows.append((f"{lead}{card(rng.choice(cards))} {_filled(rng.choice(beside), rng)} today", True))
+        for lead in ("call me on ", "and ", ""):
+            rows.append((f"{lead}{_filled(rng.choice(phones), rng)} {_filled('19.99.99.99', rng)} today", True))
+        for lead in ("table ", "and ", ""):
+            rows.append((f"{lead}{_filled(rng.choice(columns) * 6, rng)}today", False))
+            rows.append((f"{lead}{figures(20)} today", False))
+            rows.append((f"{lead}+{_filled(rng.choice(changes) * 4, rng)}today", False))
+    return rows
+
+
 @dataclass(frozen=True)
 class PiiModel:
     """Trees as nested (feature, threshold, left, right) with leaf values, and a threshold for each loose kind."""
@@ -189,14 +266,21 @@ def train_pii_model(
     A kind's threshold is the lowest score from which on at least
     ``min_precision`` of its held-out spans are personal; a kind that never gets
     there adds nothing.  ``examples`` is a small labelled list, by default
-    :func:`labelled_examples`.
+    :func:`labelled_examples`.  Parts of joined numbers have examples and trees
+    of their own.
     """
     rows = []
-    for i, (text, personal) in enumerate(examples or labelled_examples()):
-        rows += [(kind, feats, float(personal), i % 3 == 0) for _, _, _, kind, feats in _candidates(text) if feats]
+    for joined, texts in ((False, examples or labelled_examples()), (True, joined_examples())):
+        for i, (text, personal) in enumerate(texts):
+            rows += [
+                (kind, feats, float(personal), i % 3 == 0)
+                for _, _, _, kind, feats in _candidates(text)
+                if feats and joined == (kind in JOINED_KINDS)
+            ]
     table = spark.createDataFrame(rows, "kind string, features array<double>, label double, held_out boolean").coalesce(1)
     boosting = GBTClassifier(featuresCol="vector", maxIter=10, maxDepth=3, stepSize=0.3, seed=1)
-    fitted = boosting.fit(table.where("not held_out").withColumn("vector", array_to_vector("features")))
+    known = table.where("not held_out").withColumn("vector", array_to_vector("features"))
+    apart, joined = (boosting.fit(known.where(F.col("kind").isin(*JOINED_KINDS) == x)) for x in (False, True))
 
     def nested(node):
         if node.numDescendants() == 0:
@@ -204,8 +288,11 @@ def train_pii_model(
         split = node.split()
         return split.featureIndex(), float(split.threshold()), nested(node.leftChild()), nested(node.rightChild())
 
-    trees = tuple(nested(tree._java_obj.rootNode()) for tree in fitted.trees)
-    model = PiiModel(trees, tuple(fitted.treeWeights), {})
+    trees = tuple(
+        (FEATURES.index("joined"), 0.5, *(nested(tree._java_obj.rootNode()) for tree in pair))
+        for pair in zip(apart.trees, joined.trees)
+    )
+    model = PiiModel(trees, tuple(apart.treeWeights), {})
     held_out = table.where("held_out").select("kind", "label", model.score(F.col("features")).alias("score")).collect()
     for kind in LOOSE_KINDS:
         scored = sorted(((r["score"], r["label"]) for r in held_out if r["kind"] == kind), reverse=True)
@@ -250,7 +337,7 @@ def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
         out, done = [], 0
         for s in sorted(found, key=lambda s: (s["start"], s["end"])):
             if s["start"] >= done:
-                out += [text[done : s["start"]], f"[{s['kind'].upper()}]"]
+                out += [text[done : s["start"]], f"[{s['kind'].removeprefix('joined_').upper()}]"]
             done = max(done, s["end"])
         return text if not out else "".join(out) + text[done:]
 
