@@ -43,25 +43,6 @@ def test_event_landing_and_status_survive_restarts_and_repeats(spark):
     assert status[0]["extract_start"] == T0 - dt.timedelta(minutes=10)
 
 
-def test_bucketed_merge_touches_only_changed_buckets(spark):
-    from wharf.operators.versions import latest_versions, merge_latest
-    from wharf.sources import buckets
-
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
-    schema = "transaction_id bigint, date_last_modified timestamp_ntz, status string"
-    first = [(i, T0, "Open") for i in range(40)]
-    merge = lambda cur, ch: merge_latest(cur, ch, "transaction_id")
-    touched = buckets.merge_buckets(spark, root, spark.createDataFrame(first, schema), "transaction_id", merge, 8, 0)
-    assert len(touched) == 8
-    change = [(3, T0 + dt.timedelta(days=1), "Closed"), (3, None, "Zzz")]
-    again = buckets.merge_buckets(spark, root, spark.createDataFrame(change, schema), "transaction_id", merge, 8, 1)
-    assert len(again) == 1
-    buckets.merge_buckets(spark, root, spark.createDataFrame(change, schema), "transaction_id", merge, 8, 2)
-    got = sorted(map(tuple, buckets.read_buckets(spark, root, spark.createDataFrame([], schema).schema).collect()))
-    want = sorted(map(tuple, latest_versions(spark.createDataFrame(first + change, schema)).collect()))
-    assert got == want and len(got) == 40
-
-
 TX = "transaction_id bigint, transaction_type string, date_last_modified timestamp_ntz, status string, memo string"
 
 
@@ -84,18 +65,7 @@ def test_change_stream_and_current_state_survive_restarts(spark):
 
     def current():
         stream = feeds.stream_table(spark, folder, "transactions")
-
-        def merge(batch, batch_id):
-            from wharf.operators.versions import merge_latest
-            from wharf.sources import buckets
-
-            buckets.merge_buckets(
-                spark, f"{out}/current", batch.where("transaction_type = 'Purchase Order'"), "transaction_id",
-                lambda cur, ch: merge_latest(cur, ch, "transaction_id"), 4, batch_id,
-            )
-
-        q = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/ck2").trigger(availableNow=True).start()
-        feeds.run_to_end(q)
+        feeds.merge_into_current(stream, f"{out}/current", f"{out}/ck2", spark.createDataFrame([], TX).columns)
 
     for _ in range(2):
         feeds.land_changes(changes(), f"{out}/changes", f"{out}/ck1")
@@ -106,14 +76,25 @@ def test_change_stream_and_current_state_survive_restarts(spark):
 
     got = sorted((r["transaction_id"], r["status"], r["memo"]) for r in spark.read.parquet(f"{out}/changes").collect())
     assert got == [("1", "Closed", "c"), ("1", "Open", "ab")]
-    from wharf.sources import buckets
-
-    schema = spark.createDataFrame([], TX).schema
-    state = sorted(map(tuple, buckets.read_buckets(spark, f"{out}/current", schema).collect()), key=str)
+    state = sorted(map(tuple, staging.read_table(spark, f"{out}/current/current").collect()), key=str)
     want = sorted(map(tuple, latest_versions(spark.createDataFrame([r for r in first + later if r[1] == "Purchase Order"], TX)).collect()), key=str)
     assert state == want
 
 
+def test_current_state_takes_changes_of_a_new_checkpoint(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    order = lambda key, day, status: (key, "Purchase Order", T0 + dt.timedelta(days=day), status, None)
+    # The first checkpoint gets further than the second, which starts to count anew.
+    deliveries = [("a", [order(1, 0, "Open")]), ("a", [order(2, 5, "Open")]), ("b", [order(1, 1, "Closed"), order(2, 1, "Old"), order(3, 0, "Open")])]
+    for checkpoint, rows in deliveries:
+        folder = f"{out}/{checkpoint}"
+        spark.createDataFrame(rows, TX).coalesce(1).write.mode("append").parquet(f"{folder}/transactions.parquet")
+        stream = feeds.stream_table(spark, folder, "transactions")
+        feeds.merge_into_current(stream, f"{out}/orders", f"{out}/state-{checkpoint}", spark.createDataFrame([], TX).columns)
+    state = staging.read_table(spark, f"{out}/orders/current").collect()
+    assert sorted((r["transaction_id"], r["status"]) for r in state) == [(1, "Closed"), (2, "Open"), (3, "Open")]
+
+
 def test_changes_differing_only_in_which_text_is_null_stay_apart(spark, small_dir):
     from pyspark.sql import functions as F
 

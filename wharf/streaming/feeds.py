@@ -18,14 +18,14 @@ so a replayed batch rewrites the same content.
   per attempt, far smaller than the event log) is republished each batch.
 - **Change table**: purchase-order rows, de-duplicated on all columns,
   rendered and run-stamped like the incremental extract.
-- **Current state**: each batch of changes is merged with the current
-  table by the commutative, idempotent latest-version rule; the table is
-  split into hash buckets and a batch rewrites only the buckets it touches.
+- **Current state**: changes are appended as plain Parquet, and the current
+  table is derived from all of them by the commutative, idempotent
+  latest-version rule, whatever checkpoint or batch they came with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wharf.functions.text import newlines_removed
 from wharf.operators import audit
 from wharf.operators.columns import filter_by_type
-from wharf.operators.versions import merge_latest
+from wharf.operators.versions import latest_versions
 from wharf.plans import entities
 from wharf.session import fresh_folder
-from wharf.sources import buckets as bucketed
-from wharf.sources import staging
+from wharf.sources import landing, staging
 from wharf.sources.tables import table_path
 
 
@@ -135,33 +134,27 @@ CURRENT_COLUMNS = (
 )
 
 
-def merge_into_current(changes: DataFrame, table: str, checkpoint: str, buckets: int = 16) -> None:
-    """Merge each batch of purchase-order changes into the current-state table.
+def merge_into_current(
+    changes: DataFrame, table: str, checkpoint: str, columns: Sequence[str] = CURRENT_COLUMNS
+) -> None:
+    """Append purchase-order changes to ``table/changes`` and publish the latest versions to ``table/current``.
 
-    The table is split into hash buckets of ``transaction_id``; a batch
-    rewrites only the buckets its changes fall in.
+    Batches are appended by ``foreachBatch`` and not by the file sink, which
+    skips batch numbers it has seen and so would drop the changes of a stream
+    with a new checkpoint.  A batch appended twice changes nothing.
     """
-    cols = list(CURRENT_COLUMNS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        bucketed.merge_buckets(
-            batch.sparkSession,
-            table,
-            batch.select(*cols),
-            "transaction_id",
-            lambda current, incoming: merge_latest(current, incoming, "transaction_id"),
-            buckets,
-            batch_id,
-        )
-
+    spark, wanted = changes.sparkSession, filter_by_type(changes, "transaction_type", entities.PURCHASE_ORDER).select(*columns)
+    landed = f"{table}/changes"
     q = (
-        filter_by_type(changes, "transaction_type", entities.PURCHASE_ORDER)
-        .writeStream.foreachBatch(merge)
+        wanted.writeStream.foreachBatch(lambda batch, batch_id: batch.write.mode("append").parquet(landed))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
+    if landing.exists(spark, landed):
+        rows = spark.read.schema(wanted.schema).parquet(landed)
+        staging.replace_table(spark, latest_versions(rows), f"{table}/current")
 
 
 def _job(spark: SparkSession, name: str, body: Callable[[str, str], None], read: Callable[[str], DataFrame]):
@@ -214,7 +207,7 @@ def po_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         "po_current_upsert",
         lambda out, ck: merge_into_current(stream_table(spark, source_dir, "transactions"), out, ck),
-        lambda out: bucketed.read_buckets(spark, out, schema),
+        lambda out: staging.read_table_or_empty(spark, f"{out}/current", schema),
     )
 
 
