@@ -164,6 +164,16 @@ def test_reprocess_overwrites_only_its_run(spark):
     assert status[("PURCHASE_ORDERS", "Re-Process")] == "SUCCESS" and status[("BOGUS", "Re-Process")] == "Error"
 
 
+def test_final_table_keeps_orders_of_earlier_runs(spark):
+    from wharf.plans.runs import nightly_load
+
+    wh, later = warehouse(spark), MARK + dt.timedelta(days=1)
+    for run_id, rows in enumerate([[tx(1, MARK), tx(2, MARK)], [tx(1, MARK - dt.timedelta(days=9)), tx(2, later), tx(3, later)]], 1):
+        nightly_load(spark, wh, Sources(spark, source_folder(spark, rows)), run_id, dimensions=())
+    final = staging.read_table(spark, wh.table("purchase_orders")).collect()
+    assert sorted((r["transaction_id"], r["RunID"]) for r in final) == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_nightly_run_loads_every_entity_once(spark, small_dir):
     from wharf.plans.runs import nightly_load
 

@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 from wharf.functions.render import parse_timestamp
 from wharf.operators.audit import NORMAL
 from wharf.operators.columns import FULL_LOAD_MARK, as_mark
+from wharf.operators.versions import latest_versions
 from wharf.plans import entities
 from wharf.sources import landing, staging
 from wharf.sources.tables import Sources
@@ -378,6 +379,7 @@ def apply_steps(
     steps: Sequence[tuple[str, str]],
     target_path: str,
     input_view: str = "staged",
+    key: str | None = None,
 ) -> StepsResult:
     """Run ordered, labelled SQL steps over staged data and publish the last one.
 
@@ -388,6 +390,10 @@ def apply_steps(
     one final write.  Any failing step raises before anything is published;
     the publish itself is a new committed version of the target, so the
     target changes all at once or not at all.
+
+    With a ``key`` the staged rows are an increment: the target keeps its rows
+    and holds the latest version per key.  The last step must then return the
+    key, ``date_last_modified`` and ``status``.
     """
     from pyspark.sql import Observation
 
@@ -405,7 +411,12 @@ def apply_steps(
             last.createOrReplaceTempView(label)
             views.append(label)
         obs = Observation("published_rows")
-        version = staging.replace_table(spark, last.observe(obs, F.count(F.lit(1)).alias("rows")), target_path)
+        published = last.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if key is not None and staging.committed_versions(spark, target_path):
+            published = published.unionByName(staging.read_table(spark, target_path))
+        if key is not None:
+            published = latest_versions(published, key)
+        version = staging.replace_table(spark, published, target_path)
         counts = {steps[-1][0]: int(obs.get["rows"])}
         return StepsResult(staging.read_table(spark, target_path), version, counts)
     finally:

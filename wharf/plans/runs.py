@@ -24,6 +24,9 @@ from wharf.sources.tables import Sources
 
 Steps = Sequence[tuple[str, str]]
 
+#: Facts are staged as increments, which final tables merge by this key.
+FACT_KEY = "transaction_id"
+
 # Transform of the staged purchase-order extract into the current-order
 # table: back to source types, then the latest version per transaction.
 PURCHASE_ORDER_STEPS: Steps = (
@@ -63,7 +66,7 @@ def post_load_transform(
     src = Sources(spark, source_dir)
     load_fact(spark, wh, src, run_id)
     staged = staging.read_table(spark, wh.staging("PURCHASE_ORDERS"))
-    return apply_steps(spark, staged, steps, wh.table("purchase_orders_current")).table
+    return apply_steps(spark, staged, steps, wh.table("purchase_orders_current"), key=FACT_KEY).table
 
 
 def publish_steps(entity: str) -> tuple[Steps, str]:
@@ -81,7 +84,8 @@ def transform_entity(
     log.event(entity, "transform", "start")
     try:
         staged = staging.read_table(spark, wh.staging(entity))
-        res = apply_steps(spark, staged, steps, wh.table(entity.lower()), input_view)
+        key = FACT_KEY if entity in entities.FACTS else None
+        res = apply_steps(spark, staged, steps, wh.table(entity.lower()), input_view, key)
         log.event(entity, "transform", "end", rows=next(iter(res.step_rows.values())))
     except Exception as exc:
         log.event(entity, "transform", "error", message=f"transform failed for {entity}: {type(exc).__name__}")
