@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.operators.columns import stamp_feed
-from wharf.sources import csv
+from wharf.plans.loads import load_file
+from wharf.sources import csv, staging
 
 EDGE = [None, "", "null", 'a"b', "a,b", "back\\slash", "tail\\", " outer ", "x\ny", "x\r\ny", "007", "Zoë ü"]
 
@@ -121,3 +122,23 @@ def test_every_file_has_a_header_even_with_a_record_cap(spark):
     for f in part_files(out):
         assert open(f, encoding="utf-8").read().startswith('"k","a","b"\n')
     assert sorted(csv.read_quoted_csv(spark, out).collect()) == sorted(edge_frame(spark).collect())
+
+
+def test_header_in_every_part_also_after_an_empty_partition(spark):
+    path = scratch()
+    csv.write_quoted_csv(spark.range(0, 40, 1, 4).where("id > 25"), path)
+    parts = [r[0] for r in spark.read.text(path, wholetext=True).collect()]
+    assert len(parts) == 2 and all(p.startswith('"id"') for p in parts)
+    assert sorted(int(r["id"]) for r in csv.read_quoted_csv(spark, path).collect()) == list(range(26, 40))
+
+
+def test_malformed_line_fails_the_load_and_keeps_the_table(spark):
+    root = scratch()
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    for name, lines in (("good", ['"a","b"', '"1","x"']), ("short", ['"a","b"', '"2"']), ("long", ['"a","b"', '"2","y","z"'])):
+        spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{root}/{name}")
+    load_file(spark, f"{root}/good", schema, f"{root}/table")
+    for name in ("short", "long"):
+        with pytest.raises(Exception):
+            load_file(spark, f"{root}/{name}", schema, f"{root}/table")
+    assert [tuple(r) for r in staging.read_table(spark, f"{root}/table").collect()] == [("1", "x")]

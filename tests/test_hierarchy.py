@@ -72,11 +72,12 @@ def test_empty_forest(spark):
     assert t.bridge.count() == 0 and t.levels.count() == 0 and t.edges.count() == 0
 
 
-def test_chain_longer_than_max_depth(spark):
-    spec = h.TreeSpec(**{**SPEC.__dict__, "max_depth": 3})
-    chain = [(1, None)] + [(i, i - 1) for i in range(2, 7)]
-    with pytest.raises(ValueError):
-        h.flatten(frame(spark, chain), spec)
+def test_very_deep_chain(spark):
+    n = 1500
+    chain = [(1, None)] + [(i, i - 1) for i in range(2, n + 1)]
+    _, w = h.walk_from_roots(frame(spark, chain), SPEC)
+    assert {(r["id"], r["level"]) for r in h.levels(w, SPEC).collect()} == {(i, i - 1) for i in range(1, n + 1)}
+    assert h.level_counts(w).where("nodes = 1 and max_level = 1499").count() == n
 
 
 def test_legacy_rules(spark):

@@ -137,7 +137,7 @@ def test_apply_steps_publishes_all_or_nothing(spark):
     path = warehouse(spark).table("t")
     staged = spark.createDataFrame([(1,), (2,)], "x bigint")
     res = loads.apply_steps(spark, staged, [("a", "SELECT x * 2 AS y FROM staged"), ("b", "SELECT y FROM a WHERE y > 2")], path)
-    assert [r[0] for r in res.table.collect()] == [4] and res.step_rows == {"b": 1}
+    assert [r[0] for r in res.table.collect()] == [4] and res.step_rows == {"a": 2, "b": 1, "publish": 1}
     with pytest.raises(Exception):
         loads.apply_steps(spark, staged, [("a", "SELECT x FROM staged"), ("b", "SELECT nope FROM a")], path)
     assert [r[0] for r in staging.read_table(spark, path).collect()] == [4]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.functions.render import TIMESTAMP_FORMAT, parse_timestamp
+from wharf.functions.render import TIMESTAMP_FORMAT, ntz_literal, parse_timestamp
 
 FULL_LOAD_MARK = dt.datetime(1900, 1, 1)
 
@@ -28,15 +28,6 @@ def as_mark(mark: dt.datetime | str | None) -> dt.datetime:
     return mark
 
 
-def ntz_literal(value: dt.datetime) -> Column:
-    """A timestamp-without-zone literal holding exactly ``value``'s wall time.
-
-    ``F.lit(datetime)`` would make a zoned timestamp in the Python process's
-    zone, and casting it applies the session zone; text casts apply neither.
-    """
-    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
-
-
 def mark_literal(mark: dt.datetime | str | None) -> Column:
     """A timestamp-without-zone literal for a mark.
 
@@ -48,7 +39,7 @@ def mark_literal(mark: dt.datetime | str | None) -> Column:
     return ntz_literal(as_mark(mark))
 
 
-def stamp_run_id(df: DataFrame, run_id: int) -> DataFrame:
+def stamp_run_id(df: DataFrame, run_id: int | Column) -> DataFrame:
     """Prepend the run id as the first column, ``RunID``."""
     return df.select(F.lit(run_id).cast("bigint").alias(RUN_ID), "*")
 

@@ -7,21 +7,12 @@ A forest is stored as ``(id, parent, labels)``.  Three tables come out:
 - **bridge**: one row per reachable node and each of its ancestors, with the
   distance between them, plus a self row.
 
-The walk starts at the roots and joins one level at a time to the nodes
-whose parent is in the current frontier.  Each frontier row carries its
-ancestor path, nearest first, as an array of ``(id, labels)`` structs, so the
-bridge is a ``posexplode`` of that path and needs no further join.  Joining
-labels afterwards would put every descendant of a root on the root's key,
-which is the hottest key a hierarchy has.
-
-Each level is persisted, checkpointed to the shared checkpoint folder
-(which cuts the lineage) and released, so it is computed once; its row
-count says whether the walk goes on.  The Spark driver runs one job per
-level; depth stays small in real organisations, and
-``max_depth`` guards against runaway input.  The frontier join is left to
-adaptive execution: a small frontier is broadcast on its measured size, a
-large one is shuffled and skewed parents (a supervisor of a third of all
-employees) are split by the skew-join rule.
+Every node follows its parents by pointer doubling (:mod:`wharf.operators.chains`)
+and collects its ancestor path, nearest first, as an array of ``(id, labels)``
+structs, so the bridge is a ``posexplode`` of that path and needs no further
+join.  Joining labels afterwards would put every descendant of a root on the
+root's key, which is the hottest key a hierarchy has.  The number of rounds
+grows with the logarithm of the depth, and no hierarchy is too deep.
 
 Ids must be unique; a repeated id is rejected because it would multiply
 rows and could make a cycle reachable.  Orphans (parent id not present),
@@ -36,16 +27,14 @@ node, and the node's depth otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.operators.chains import climb
 from wharf.operators.columns import root_filter
-from wharf.session import checkpoint_once, shared_root
-
-DEFAULT_MAX_DEPTH = 1000
 
 Labels = Sequence[tuple[str, str]]
 
@@ -74,7 +63,6 @@ class TreeSpec:
     root_level: int | None = 0
     root_sentinel: int | None = None
     legacy_self_rows: bool = False
-    max_depth: int = DEFAULT_MAX_DEPTH
 
     def self_sources(self) -> Labels:
         return self.self_labels if self.self_labels is not None else self.ancestor_labels
@@ -82,11 +70,10 @@ class TreeSpec:
 
 @dataclass
 class Walk:
-    """Nodes reached from a start set, with depth and ancestor path."""
+    """Nodes under a root, with depth and ancestor path, and the nodes cut off from all roots, with the reason."""
 
     reached: DataFrame
-    max_depth: int
-    level_sizes: list[int] = field(default_factory=list)
+    cut_off: DataFrame
 
 
 def _struct(labels: Labels) -> Column:
@@ -114,61 +101,35 @@ def assert_unique_ids(df: DataFrame, id_col: str) -> None:
         raise ValueError(f"hierarchy input repeats ids in column {id_col!r}")
 
 
-def walk_down(nodes: DataFrame, start: DataFrame, children: DataFrame, max_depth: int) -> Walk:
-    """Breadth-first walk from ``start`` through ``children`` (prepared frames).
+def walk_from_roots(df: DataFrame, spec: TreeSpec) -> tuple[DataFrame, Walk]:
+    """Validate ids and place every node under its root.
 
-    Returns every reached node with ``_depth`` and ``_path``, the ancestors
-    nearest first.  Each level is checkpointed, which cuts the lineage.
+    ``reached`` has ``_depth`` and ``_path``, the ancestors nearest first.
     """
-    shared_root(nodes.sparkSession)
-    anc_type = nodes.schema["_anc"].dataType
-    elem_type = T.StructType(
-        [T.StructField("id", nodes.schema["_id"].dataType), T.StructField("anc", anc_type)]
-    )
-    path_type = T.ArrayType(elem_type)
-    cols = ["_id", "_parent", "_node", "_anc", "_self"]
-    frontier, size = checkpoint_once(
-        start.select(*cols, F.lit(0).alias("_depth"), F.array().cast(path_type).alias("_path"))
-    )
-    levels: list[DataFrame] = []
-    sizes: list[int] = []
-    depth = 0
-    while size > 0:
-        levels.append(frontier)
-        sizes.append(size)
-        if depth >= max_depth:
-            raise ValueError(f"hierarchy deeper than max_depth={max_depth}")
-        parents = frontier.select(
-            F.col("_id").alias("_pid"),
-            F.struct(F.col("_id").alias("id"), F.col("_anc").alias("anc")).alias("_elem"),
-            F.col("_path").alias("_ppath"),
-        )
-        nxt = children.join(parents, children["_parent"] == parents["_pid"], "inner").select(
-            *cols,
-            F.lit(depth + 1).alias("_depth"),
-            F.concat(F.array(F.col("_elem")), F.col("_ppath")).alias("_path"),
-        )
-        frontier, size = checkpoint_once(nxt)
-        depth += 1
-    if not levels:
-        empty = start.select(
-            *cols, F.lit(0).alias("_depth"), F.array().cast(path_type).alias("_path")
-        ).limit(0)
-        return Walk(empty, -1, [])
-    reached = levels[0]
-    for lv in levels[1:]:
-        reached = reached.unionByName(lv)
-    return Walk(reached, len(levels) - 1, sizes)
-
-
-def walk_from_roots(df: DataFrame, spec: TreeSpec) -> tuple[DataFrame, Walk]:
-    """Validate ids and walk the forest from its roots."""
     assert_unique_ids(df, spec.id_col)
     nodes = _prepared(df, spec)
-    root = _root_condition(spec)
-    start = nodes.where(root)
-    children = nodes.where(F.col("_parent").isNotNull() & ~root)
-    return nodes, walk_down(nodes, start, children, spec.max_depth)
+    parents = nodes.select(F.col("_id").alias("_pid"), F.struct(F.col("_id").alias("id"), F.col("_anc").alias("anc")).alias("_elem"))
+    up = F.when(~F.coalesce(_root_condition(spec), F.lit(False)), F.col("_parent"))
+    start = nodes.withColumn("_up", up).join(parents, F.col("_up") == F.col("_pid"), "left")
+    known = F.col("_pid").isNotNull()
+    own = ["_parent", "_node", "_self"]
+    climbed = climb(
+        start.select(
+            "_id",
+            F.col("_pid").alias("_far"),
+            F.when(known, F.array("_elem")).otherwise(F.array().cast(T.ArrayType(parents.schema["_elem"].dataType))).alias("_path"),
+            F.when(F.col("_up").isNull(), "root").when(~known, "orphan").alias("_end"),
+            *own,
+        ),
+        {
+            "_path": lambda near, far: F.concat(near, far),
+            "_end": lambda near, far: far,
+            **{c: lambda near, far: near for c in own},
+        },
+    )
+    reached = climbed.ended.where("_end = 'root'").select("_id", *own, "_path", F.size("_path").alias("_depth"))
+    orphans = climbed.ended.where("_end = 'orphan'").select("_id", "_parent", F.col("_end").alias("reason"))
+    return nodes, Walk(reached, orphans.unionByName(climbed.endless.select("_id", "_parent", F.lit("cycle").alias("reason"))))
 
 
 def _labels_from(struct_col: str, labels: Labels) -> list[Column]:
@@ -261,36 +222,20 @@ def bridge(walk: Walk, spec: TreeSpec) -> DataFrame:
 
 
 def level_counts(walk: Walk) -> DataFrame:
-    """Nodes per depth and the greatest depth (known from the walk itself)."""
-    return (
-        walk.reached.groupBy(F.col("_depth").cast("int").alias("level"))
-        .agg(F.count(F.lit(1)).alias("nodes"))
-        .select("level", "nodes", F.lit(walk.max_depth).cast("int").alias("max_level"))
-    )
+    """Nodes per depth and the greatest depth."""
+    counts = walk.reached.groupBy(F.col("_depth").cast("int").alias("level")).agg(F.count(F.lit(1)).alias("nodes"))
+    # One row per depth is left by now.
+    return counts.select("level", "nodes", F.max("level").over(Window.partitionBy(F.lit(1))).alias("max_level"))
 
 
 def unreachable(df: DataFrame, spec: TreeSpec) -> DataFrame:
     """Nodes that no walk from a root reaches, with the reason.
 
     ``orphan``: following parents ends at an id that is not present.
-    ``cycle``: following parents revisits a node.  Both sets are found by
-    walking down: from the roots (reachable) and from nodes whose parent is
-    missing (orphaned subtrees); whatever is left hangs below a cycle.
+    ``cycle``: following parents revisits a node.
     """
-    nodes, from_roots = walk_from_roots(df, spec)
-    present = nodes.select(F.col("_id").alias("_pid"))
-    with_parent = nodes.where(F.col("_parent").isNotNull() & ~_root_condition(spec))
-    dangling = with_parent.join(present, with_parent["_parent"] == present["_pid"], "left_anti")
-    orphaned = walk_down(nodes, dangling, with_parent, spec.max_depth)
-    reached_ids = from_roots.reached.select("_id")
-    orphan_ids = orphaned.reached.select(F.col("_id").alias("_oid"), F.lit(True).alias("_orphan"))
-    cut = nodes.join(reached_ids, "_id", "left_anti")
-    cut = cut.join(orphan_ids, cut["_id"] == orphan_ids["_oid"], "left")
-    return cut.select(
-        F.col("_id").alias("node_id"),
-        F.col("_parent").alias("parent_id"),
-        F.when(F.col("_orphan"), F.lit("orphan")).otherwise(F.lit("cycle")).alias("reason"),
-    )
+    _, walk = walk_from_roots(df, spec)
+    return walk.cut_off.select(F.col("_id").alias("node_id"), F.col("_parent").alias("parent_id"), "reason")
 
 
 @dataclass

@@ -46,6 +46,18 @@ def merge_latest(current: DataFrame, changes: DataFrame, key: str = "transaction
     return latest_versions(current.unionByName(changes.select(*current.columns)), key)
 
 
+def merged_versions(current: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """The latest version per key with ``changed``: whether it comes from ``changes`` and is not in ``current``.
+
+    A version that both hold stays as ``current`` has it.
+    """
+    both = current.withColumn("_held", F.lit(True)).unionByName(changes.select(*current.columns).withColumn("_held", F.lit(False)))
+    payload = [c for c in current.columns if c != key]
+    best = F.max(F.struct(*version_order(), F.col("_held"), *[F.col(c) for c in payload]))
+    merged = both.groupBy(key).agg(best.alias("_v"))
+    return merged.select(key, *[F.col(f"_v.{c}").alias(c) for c in payload], (~F.col("_v._held")).alias("changed"))
+
+
 def new_versions(
     incoming: DataFrame, history: DataFrame, version_key: Sequence[str]
 ) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators import audit
+from wharf.plans import runs
+from wharf.plans.loads import Warehouse
 from wharf.session import fresh_folder
-from wharf.sources.tables import read_source
+from wharf.sources.tables import Sources, read_source
 
-DEFAULT_REPROCESS_NAMES = ("VENDORS", "PURCHASE_ORDERS", "BOGUS")
+DEFAULT_REPROCESS_NAMES = ("VENDORS", "PURCHASE_ORDERS", "CUSTOM_FORM", "BOGUS")
 
 
 def events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +64,10 @@ def load_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def earliest_run(ev: DataFrame) -> int:
     """The first run id in the log (one value)."""
-    return int(ev.agg(F.min("run_id")).first()[0])
+    first = ev.agg(F.min("run_id")).first()[0]
+    if first is None:
+        raise ValueError("the event log is empty, so the run id must be given")
+    return int(first)
 
 
 def reprocess_entities(
@@ -70,15 +75,16 @@ def reprocess_entities(
     source_dir: str,
     run_id: int | None = None,
     names: Sequence[str] = DEFAULT_REPROCESS_NAMES,
+    feeds: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Split a re-process request into dimensions and facts for an earlier run.
+    """Redo named entities of an earlier run from the current source, under its run id.
 
-    ``run_id`` defaults to the first run in the log.
+    ``run_id`` defaults to the first run in the log.  ``feeds`` maps entities to their CSV feeds.
     """
     ev = events(spark, source_dir)
     rid = earliest_run(ev) if run_id is None else run_id
-    requested = spark.createDataFrame([(n,) for n in names], "entity string")
-    return audit.reprocess_plan(requested, ev, rid)
+    wh = Warehouse(fresh_folder(spark, "reprocess_entities"))
+    return runs.reprocess(spark, wh, Sources(spark, source_dir), names, rid, feeds=feeds, events=ev)
 
 
 # The same folds as DuckDB SQL over load_events, for the tests.
@@ -174,7 +180,12 @@ SELECT entity, run_id, event_time AS written_at FROM (
 """
 
 REPROCESS_ENTITIES_SQL = """
-WITH names(entity) AS (VALUES ('VENDORS'), ('PURCHASE_ORDERS'), ('BOGUS')),
+WITH names(entity, landed_rows) AS (VALUES
+  ('VENDORS', (SELECT count(*) FROM vendor_master WHERE date_last_modified >= TIMESTAMP '1900-01-01')),
+  ('PURCHASE_ORDERS', (SELECT count(*) FROM transactions
+                       WHERE transaction_type = 'Purchase Order' AND date_last_modified >= TIMESTAMP '1900-01-01')),
+  ('CUSTOM_FORM', (SELECT count(*) FROM custom_lists)),
+  ('BOGUS', NULL)),
 r AS (SELECT min(run_id) AS run_id FROM load_events)
 SELECT n.entity,
        CASE WHEN n.entity IN ('CLASSES', 'VENDORS', 'TAX_ITEMS', 'PAYMENT_TERMS', 'FREIGHT_ESTIMATE',
@@ -183,7 +194,8 @@ SELECT n.entity,
        r.run_id::BIGINT AS run_id, 'Re-Process' AS run_mode,
        EXISTS (SELECT 1 FROM load_events e
                WHERE e.entity = n.entity AND e.run_id = r.run_id
-                 AND e.phase = 'extract' AND e.event = 'end') AS previously_extracted
+                 AND e.phase = 'extract' AND e.event = 'end') AS previously_extracted,
+       n.landed_rows::BIGINT AS landed_rows
 FROM names n, r
 """
 

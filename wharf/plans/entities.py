@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.render import TextRule, render
@@ -43,7 +43,7 @@ ACCOUNT_ROLES = {
 }
 
 
-def finish(df: DataFrame, run_id: int, text_rule: TextRule) -> DataFrame:
+def finish(df: DataFrame, run_id: int | Column, text_rule: TextRule) -> DataFrame:
     """Stamp the run id first and render every other column."""
     return render(stamp_run_id(df, run_id), text_rule, keep=(RUN_ID,))
 

@@ -20,6 +20,9 @@ staging unchanged and a rerun of the same run id replaces its own landing
 partition and staging version without duplicates.  An empty increment is a
 success with zero rows that changes neither.
 
+Each finished fact load is recorded.  A final table records in turn which loads it
+has taken in, so a transform that failed is made up for by the next one.
+
 Marks are kept as an append-only table of ``(entity, previous, current,
 committed)`` records; the committed mark is the ``current`` of the latest
 committed record.  Nothing is updated in place.
@@ -30,19 +33,20 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions.render import parse_timestamp
 from wharf.operators.audit import NORMAL
-from wharf.operators.columns import FULL_LOAD_MARK, as_mark
-from wharf.operators.versions import latest_versions
+from wharf.operators.columns import FULL_LOAD_MARK, as_mark, stamp_feed
+from wharf.operators.versions import merged_versions
 from wharf.plans import entities
 from wharf.sources import landing, staging
+from wharf.sources.csv import bulk_load, read_feed
 from wharf.sources.tables import Sources
 
 MODIFIED = entities.MODIFIED
@@ -84,6 +88,28 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+# One row for each finished load of a fact, and one for each load that a final table took in.
+LOAD_SCHEMA = T.StructType(
+    [
+        T.StructField("entity", T.StringType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("load_date", T.DateType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("runid", T.LongType()),
+        T.StructField("target_table", T.StringType()),
+        T.StructField("message_stage", T.StringType()),
+        T.StructField("message_type", T.StringType()),
+        T.StructField("message_desc", T.StringType()),
+        T.StructField("rows_affected", T.LongType()),
+        T.StructField("message_timestamp", T.TimestampNTZType()),
+    ]
+)
+
 Clock = Callable[[], dt.datetime]
 
 
@@ -125,10 +151,22 @@ class Warehouse:
     def log(self) -> str:
         return f"{self.root}/log/events"
 
+    @property
+    def messages(self) -> str:
+        return f"{self.root}/log/messages"
+
     @property
     def marks(self) -> str:
         return f"{self.root}/marks"
 
+    @property
+    def loads(self) -> str:
+        return f"{self.root}/loads"
+
+    @property
+    def taken_in(self) -> str:
+        return f"{self.root}/taken_in"
+
     def staging(self, entity: str) -> str:
         return f"{self.root}/staging/{entity.lower()}"
 
@@ -172,6 +210,18 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_appended(spark, path, EVENT_SCHEMA)
 
 
+def log_steps(spark: SparkSession, wh: Warehouse, entity: str, run_id: int, step_rows: Mapping[str, int], clock: Clock) -> None:
+    """Append one message for each transform step, with the number of rows it affected."""
+    rows = [
+        (run_id, entity, label, "Info", f"{n} row(s) affected.", n, clock()) for label, n in step_rows.items()
+    ]
+    append_rows(spark.createDataFrame(rows, MESSAGE_SCHEMA), wh.messages)
+
+
+def read_messages(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_appended(spark, wh.messages, MESSAGE_SCHEMA)
+
+
 # Marks ---------------------------------------------------------------------
 
 
@@ -298,9 +348,11 @@ def load_entity(
     log.event(entity, "load", "start")
     try:
         if not (skip_empty and landed.rows == 0):
-            rows = landing.read_landing(spark, wh.landing, entity, run_id=run_id, load_date=load_date)
+            rows = landing.read_runs(spark, wh.landing, entity, [(load_date, run_id)])
             stage(spark, rows.select(*extract.columns), wh.staging(entity))
             result.staged = True
+            if entity in entities.FACTS:
+                record_loads(spark, wh, entity, [(load_date, run_id)])
         log.event(entity, "load", "end", rows=landed.rows if result.staged else 0)
     except Exception as exc:
         log.event(entity, "load", "error", message=f"load failed for {entity}: {type(exc).__name__}")
@@ -310,6 +362,26 @@ def load_entity(
     return result
 
 
+def record_loads(spark: SparkSession, wh: Warehouse, entity: str, runs: Sequence[tuple[dt.date, int]]) -> None:
+    rows = [(entity, run_id, day, uuid.uuid4().hex) for day, run_id in runs]
+    append_rows(spark.createDataFrame(rows, LOAD_SCHEMA), wh.loads)
+
+
+def loads_to_take_in(spark: SparkSession, wh: Warehouse, entity: str) -> DataFrame:
+    """Finished loads of ``entity`` that its final table has not taken in, those of failed transforms among them."""
+    loaded = read_appended(spark, wh.loads, LOAD_SCHEMA).where(F.col("entity") == entity)
+    return loaded.join(read_appended(spark, wh.taken_in, LOAD_SCHEMA), "load_id", "left_anti").select(*loaded.columns)
+
+
+def load_file(spark: SparkSession, path: str, schema: T.StructType, table_path: str) -> int:
+    """Replace a typed staging table by a backslash-escaped CSV extract; returns the table's new version.
+
+    All columns are written, so every line is checked in full: one malformed line fails the load
+    and leaves the table as it was.
+    """
+    return staging.replace_table(spark, bulk_load(spark, path, schema), table_path, schema)
+
+
 def load_dimension(
     spark: SparkSession,
     wh: Warehouse,
@@ -366,6 +438,10 @@ def load_fact(
 # Post-load transforms ----------------------------------------------------------
 
 
+#: Label of the step that writes the target.
+PUBLISH = "publish"
+
+
 @dataclass
 class StepsResult:
     table: DataFrame
@@ -373,6 +449,24 @@ class StepsResult:
     step_rows: dict[str, int]
 
 
+@dataclass
+class CountedStep:
+    """A step's result, counted where a later step reads it."""
+
+    label: str
+    rows: DataFrame
+    seen: Observation
+
+    @classmethod
+    def of(cls, label: str, rows: DataFrame) -> CountedStep:
+        seen = Observation(f"{label}-{uuid.uuid4().hex}")
+        return cls(label, rows.observe(seen, F.count(F.lit(1)).alias("rows")), seen)
+
+    def count(self, plan: str) -> int:
+        """Rows of the step, from the write with this plan if it read the step once."""
+        return int(self.seen.get["rows"]) if plan.count(self.seen._name) == 1 else self.rows.count()
+
+
 def apply_steps(
     spark: SparkSession,
     staged: DataFrame,
@@ -380,23 +474,26 @@ def apply_steps(
     target_path: str,
     input_view: str = "staged",
     key: str | None = None,
+    run_id: int | None = None,
+    publish: Stage | None = None,
 ) -> StepsResult:
     """Run ordered, labelled SQL steps over staged data and publish the last one.
 
     Each step's result is registered as a temporary view under its label,
     so later steps can read earlier ones; the input is the view
     ``input_view``.  Names already taken in the session are refused, and
-    the views are dropped afterwards.  The published step's row count is observed during the
-    one final write.  Any failing step raises before anything is published;
+    the views are dropped afterwards.  Any failing step raises before anything is published;
     the publish itself is a new committed version of the target, so the
     target changes all at once or not at all.
 
     With a ``key`` the staged rows are an increment: the target keeps its rows
-    and holds the latest version per key.  The last step must then return the
-    key, ``date_last_modified`` and ``status``.
-    """
-    from pyspark.sql import Observation
+    and holds the latest version per key, with the run that brought it as
+    ``published_run``.  The last step must then return the key,
+    ``date_last_modified`` and ``status``.
 
+    ``step_rows`` has the rows of every step, counted during the one write, and under
+    ``publish`` the rows that were added to the target or replaced in it.
+    """
     if not steps:
         raise ValueError("no transform steps")
     for name in [input_view, *[label for label, _ in steps]]:
@@ -405,20 +502,24 @@ def apply_steps(
     views = [input_view]
     staged.createOrReplaceTempView(input_view)
     try:
-        last = None
+        counted = []
         for label, sql in steps:
-            last = spark.sql(sql)
-            last.createOrReplaceTempView(label)
+            counted.append(CountedStep.of(label, spark.sql(sql)))
+            counted[-1].rows.createOrReplaceTempView(label)
             views.append(label)
-        obs = Observation("published_rows")
-        published = last.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if key is not None and staging.committed_versions(spark, target_path):
-            published = published.unionByName(staging.read_table(spark, target_path))
+        published, changed = counted[-1].rows, F.lit(True)
         if key is not None:
-            published = latest_versions(published, key)
-        version = staging.replace_table(spark, published, target_path)
-        counts = {steps[-1][0]: int(obs.get["rows"])}
-        return StepsResult(staging.read_table(spark, target_path), version, counts)
+            incoming = published.withColumn("published_run", F.lit(run_id).cast("long"))
+            current = staging.read_table_or_empty(spark, target_path, incoming.schema)
+            published, changed = merged_versions(current, incoming, key), F.col("changed")
+        done = Observation()
+        written = published.observe(done, F.count_if(changed).alias("rows"))
+        written = written if key is None else written.drop("changed")
+        plan = written._jdf.queryExecution().analyzed().toString()
+        (publish or staging.replace_table)(spark, written, target_path)
+        counts = {step.label: step.count(plan) for step in counted}
+        counts[PUBLISH] = int(done.get["rows"])
+        return StepsResult(staging.read_table(spark, target_path), staging.committed_versions(spark, target_path)[-1], counts)
     finally:
         for v in views:
             spark.catalog.dropTempView(v)
@@ -443,9 +544,6 @@ def ingest_feed(
     The stamped feed has ``RunID`` first and the feed's first column last;
     header names are kept.  Feeds finish at the load phase.
     """
-    from wharf.operators.columns import stamp_feed
-    from wharf.sources.csv import read_feed
-
     log = log or RunLog(spark, wh.log, run_id, clock=clock)
     stamped = stamp_feed(read_feed(spark, path, delimiter), run_id)
     return load_entity(spark, wh, entity, stamped, run_id, load_date, log, clock)

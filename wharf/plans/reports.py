@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wharf.operators import hierarchy as h
 from wharf.operators.columns import filter_by_type
@@ -125,7 +126,9 @@ def po_fact_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     out = fresh_folder(spark, "po_fact_key_validation")
     checked = validate_purchase_order_keys(Sources(spark, source_dir))
     checked.withColumn("quarantined", F.col("failed_keys") != "").write.partitionBy("quarantined").parquet(out)
-    quarantine = spark.read.parquet(out).where(F.col("quarantined").cast("string") == "true")
+    # The schema is given because no rows leave no files.
+    written = spark.read.schema(checked.schema.add("quarantined", T.BooleanType())).parquet(out)
+    quarantine = written.where("quarantined")
     return quarantine.select("transaction_id", "date_last_modified", "failed_keys")
 
 

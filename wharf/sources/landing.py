@@ -10,6 +10,7 @@ pruning: only the chosen run's files are opened.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,6 +76,11 @@ def read_landing(
     return df
 
 
+def read_runs(spark: SparkSession, root: str, entity: str, runs: Sequence[tuple[dt.date, int]]) -> DataFrame:
+    """The extracts of ``(load_date, run_id)`` pairs, as they were written; no other folder is looked at."""
+    return spark.read.parquet(*[run_folder(root, entity, day, run_id) for day, run_id in runs])
+
+
 def landed_partitions(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """``(load_date, run_id, rows)`` for every partition present."""
     return (

@@ -18,9 +18,8 @@ so a replayed batch rewrites the same content.
   per attempt, far smaller than the event log) is republished each batch.
 - **Change table**: purchase-order rows, de-duplicated on all columns,
   rendered and run-stamped like the incremental extract.
-- **Current state**: changes are appended as plain Parquet, and the current
-  table is derived from all of them by the commutative, idempotent
-  latest-version rule, whatever checkpoint or batch they came with.
+- **Current state**: each batch of changes is merged into the current table by
+  the commutative, idempotent latest-version rule, whatever checkpoint it came with.
 """
 
 from __future__ import annotations
@@ -34,10 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wharf.functions.text import newlines_removed
 from wharf.operators import audit
 from wharf.operators.columns import filter_by_type
-from wharf.operators.versions import latest_versions
+from wharf.operators.versions import latest_versions, merge_latest
 from wharf.plans import entities
 from wharf.session import fresh_folder
-from wharf.sources import landing, staging
+from wharf.sources import staging
 from wharf.sources.tables import table_path
 
 
@@ -137,24 +136,26 @@ CURRENT_COLUMNS = (
 def merge_into_current(
     changes: DataFrame, table: str, checkpoint: str, columns: Sequence[str] = CURRENT_COLUMNS
 ) -> None:
-    """Append purchase-order changes to ``table/changes`` and publish the latest versions to ``table/current``.
+    """Merge each batch of purchase-order changes into the current state, the table ``table/current``.
 
-    Batches are appended by ``foreachBatch`` and not by the file sink, which
-    skips batch numbers it has seen and so would drop the changes of a stream
-    with a new checkpoint.  A batch appended twice changes nothing.
+    A batch is reduced to one version per order and merged with the current table,
+    so earlier changes are not read again.  The merge keeps the latest versions in any
+    order of batches, and a batch merged twice changes nothing.
     """
-    spark, wanted = changes.sparkSession, filter_by_type(changes, "transaction_type", entities.PURCHASE_ORDER).select(*columns)
-    landed = f"{table}/changes"
+    wanted = filter_by_type(changes, "transaction_type", entities.PURCHASE_ORDER).select(*columns)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = staging.read_table_or_empty(spark, f"{table}/current", wanted.schema)
+        staging.replace_table(spark, merge_latest(current, latest_versions(batch)), f"{table}/current")
+
     q = (
-        wanted.writeStream.foreachBatch(lambda batch, batch_id: batch.write.mode("append").parquet(landed))
+        wanted.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
-    if landing.exists(spark, landed):
-        rows = spark.read.schema(wanted.schema).parquet(landed)
-        staging.replace_table(spark, latest_versions(rows), f"{table}/current")
 
 
 def _job(spark: SparkSession, name: str, body: Callable[[str, str], None], read: Callable[[str], DataFrame]):
