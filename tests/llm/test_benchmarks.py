@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from wharf.llm.benchmarks import find_benchmark_passages, without_benchmark_passages
+from wharf.llm.benchmarks import _suffix_array, find_benchmark_passages, without_benchmark_passages
+from wharf.llm.rolling import SIGN_BYTES, block_words, in_blocks
 
 
 def words(text: str | None) -> list[str]:
@@ -63,3 +64,13 @@ def test_clean_documents_stay_as_they_are(spark, docs, texts, no_docs, items):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, t in enumerate(texts) if not searched(t, items)[1]}
     assert without_benchmark_passages(no_docs, benchmark).count() == 0
     assert without_benchmark_passages(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_blocks_of_few_words():
+    for n in range(13):
+        body = " ".join("abac"[i % 4] for i in range(n))
+        for bodies in ([body], [body, "b"], ["a b " * 9, body]):
+            found = block_words(*next(in_blocks(bodies)), SIGN_BYTES)
+            order, left = _suffix_array(found, 10)
+            suffixes = [tuple(found.values[i : i + left[i]].tolist())[:10] for i in order]
+            assert suffixes == sorted(suffixes), (n, bodies)

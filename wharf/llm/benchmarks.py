@@ -63,7 +63,7 @@ def _suffix_array(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     rank, order, sorted_to = rank.ravel() + 1, np.argsort(rank.ravel(), kind="stable"), 1
     while sorted_to < window:
         ahead = np.zeros(n, np.int64)
-        ahead[: n - sorted_to] = rank[sorted_to:]
+        ahead[: max(n - sorted_to, 0)] = rank[sorted_to:]
         key = rank * (n + 2) + np.where(left > sorted_to, ahead, 0)
         order = np.argsort(key, kind="stable")
         ordered = key[order]
