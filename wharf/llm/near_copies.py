@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
-from wharf.llm.rolling import Spans, block_words, in_batches, in_blocks
+from wharf.llm.rolling import in_batches
+from wharf.llm.shingles import compared_pairs, shingle_blocks
 from wharf.llm.tables import distinct_texts, saved, splittable, text_id
 from wharf.llm.text import SPACES
 
@@ -35,26 +36,13 @@ MATCHES = np.array([1, 2, 4, 8, 16, 32])
 ROW_COST, COMPARE_COST = 2.0, 50.0
 #: Shingles are counted in so many cells; what is counted has this size for any input.
 CELLS = 1 << 16
-#: Shingle hashes that a task keeps while it compares texts.
-KEPT = 1 << 21
-
-
-def _shingles(bodies: pd.Series, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """By blocks of texts: the number of the first text, then each shingle's text in the block and its hash."""
-    done = 0
-    for offsets, raw in in_blocks(bodies):
-        words = block_words(offsets, raw.lower())
-        starts = np.flatnonzero((words.place <= words.length - size) | ((words.place == 0) & (words.length < size)))
-        hashes = Spans(words.values).at(starts, np.minimum(words.length[starts], size))
-        yield done, words.text[starts], hashes
-        done += len(offsets)
 
 
 def _cell_counts(size: int):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(CELLS, np.int64)
         for frame in frames:
-            for _, _, hashes in _shingles(frame["body"], size):
+            for _, _, hashes in shingle_blocks(frame["body"], size):
                 counts += np.bincount((hashes % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         cells = np.flatnonzero(counts)
         yield pd.DataFrame({"cell": cells.astype(np.int32), "n": counts[cells]})
@@ -79,7 +67,7 @@ def _prefix_rows(levels: np.ndarray, size: int, percent: int):
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for frame in frames:
             keys = frame["text_id"].to_numpy()
-            for done, text, hashes in _shingles(frame["body"], size):
+            for done, text, hashes in shingle_blocks(frame["body"], size):
                 if not len(text):
                     continue
                 level = levels[(hashes % np.uint64(CELLS)).astype(np.int64)]
@@ -91,18 +79,21 @@ def _prefix_rows(levels: np.ndarray, size: int, percent: int):
 
                 first = np.flatnonzero(np.diff(text, prepend=-1))
                 n = np.diff(np.append(first, len(text)))
-                must_share = (percent * n + 99) // 100
+                # Shingles shared with an alike text of equal size, and with one that is as small as it can be.
+                with_equal = -(-2 * percent * n // (100 + percent))
+                must_share = -(-percent * n // 100)
                 expected = np.append(0, np.cumsum(partners[token >> 58]))
                 need = np.minimum(MATCHES[:, None], must_share)
-                joined = expected[first + n - must_share + need] - expected[first]
+                joined = expected[first + n - with_equal + np.minimum(need, with_equal)] - expected[first]
                 cost = ROW_COST * need + joined + COMPARE_COST * joined / need
                 best = np.argmin(cost, axis=0), np.arange(len(n))
                 need = need[best]
                 # A text without edits of its own has the most common shingles.
-                typical = (joined[best] / (n - must_share + need)).astype(np.float32)
+                typical = (joined[best] / (n - with_equal + need)).astype(np.float32)
 
                 row = np.repeat(np.arange(len(n)), n)
-                inside = np.arange(len(text)) - first[row] < (n - must_share + need)[row]
+                place = np.arange(len(text)) - first[row]
+                inside = place < (n - must_share + need)[row]
                 own = keys[done + text[first]]
                 yield {
                     # Texts' own rows have negative numbers, which no shingle has.
@@ -110,48 +101,13 @@ def _prefix_rows(levels: np.ndarray, size: int, percent: int):
                     "text_id": np.concatenate([own[row[inside]], own]),
                     "n_shingles": np.concatenate([n[row[inside]], n]).astype(np.int32),
                     "need": np.concatenate([need[row[inside]], np.zeros(len(n), np.int64)]).astype(np.int32),
+                    "place": np.concatenate([place[inside], np.zeros(len(n), np.int64)]).astype(np.int32),
                     "typical": np.concatenate([typical[row[inside]], typical]),
                 }
 
     return lambda frames: in_batches(parts(frames))
 
 
-def _alike(size: int, percent: int):
-    """Distance of each pair's sets, and whether they are alike.
-
-    Pairs of a group mostly follow each other, so sets are kept until they fill ``KEPT`` hashes.
-    """
-
-    def shingle_set(body: str) -> np.ndarray:
-        return np.unique(np.concatenate([h for _, _, h in _shingles(pd.Series([body]), size)]))
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, size_kept = {}, 0
-        for frame in frames:
-            found = []
-            for a, b, body_a, body_b in frame.itertuples(index=False):
-                for key, body in ((a, body_a), (b, body_b)):
-                    if key not in kept:
-                        if size_kept > KEPT:
-                            kept, size_kept = {k: kept[k] for k in (a, b) if k in kept}, 0
-                        kept[key] = shingle_set(body)
-                        size_kept += len(kept[key])
-                one, other = kept[a], kept[b]
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                union = len(one) + len(other) - shared
-                found.append((a, b, 1 - shared / union, 100 * shared >= percent * union))
-            yield pd.DataFrame(found, columns=["a", "b", "distance", "alike"])
-
-    return compare
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    one = texts.select(F.col("text_id").alias("a"), F.col("body").alias("body_a"))
-    other = texts.select(F.col("text_id").alias("b"), F.col("body").alias("body_b"))
-    both = pairs.join(one, "a").join(other, "b").select("a", "b", "body_a", "body_b")
-    return saved(both.mapInPandas(_alike(size, percent), "a long, b long, distance double, alike boolean"), "compared")
-
-
 def _hub_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Each text with the hub of most of its shingles.
 
@@ -169,54 +125,56 @@ def _hub_pairs(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _after_prefix(n_shingles: Column, need: Column, percent: int) -> Column:
-    """How many shingles of a text stand after its prefix."""
-    return F.ceil(n_shingles * percent / 100) - need
+def _must_share(one: Column, other: Column, percent: int) -> Column:
+    """How many shingles two texts of these sizes share at least if they are alike."""
+    return F.ceil((one + other) * percent / (100 + percent))
 
 
 def _pairs_between_groups(rows: DataFrame, groups: DataFrame, from_hub: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts of different groups that share enough of their prefixes.
 
     In each shingle's list the largest group is joined with the others only, so
-    its own members never meet.  Distances obey the triangle inequality: two texts
+    its own members never meet.  A shingle counts if it stands early enough in both
+    texts: the closer they are in size, the more they must share, and the shorter are
+    the prefixes that must meet.  So before the join, a text leaves the lists whose
+    smallest text is too large for it to stand early enough.  Distances obey the triangle inequality: two texts
     are at least as far apart as their distances to the same hub differ.
     """
     known = groups.withColumnRenamed("node", "text_id").join(
         from_hub.select(F.col("a").alias("text_id"), F.col("b").alias("hub"), "distance"), "text_id", "full"
     )
     rows = saved(
-        rows.select("token", "text_id", "n_shingles", "need")
+        rows.select("token", "text_id", "n_shingles", "need", "place")
         .join(splittable(known), "text_id", "left")
         .withColumn("root", F.coalesce("root", "text_id")),
         "grouped-prefixes",
     )
     largest = (
         rows.groupBy("token", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
         .groupBy("token")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n_groups"))
+        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n_groups"), F.min("smallest").alias("smallest"))
         .where("n_groups > 1")
-        .select("token", "main")
+        .select("token", "main", "smallest")
     )
-    mixed = saved(rows.join(splittable(largest), "token"), "mixed-prefixes")
+    partner = F.greatest(F.col("smallest"), F.ceil(F.col("n_shingles") * percent / 100))
+    early = F.col("place") < F.col("n_shingles") - _must_share(F.col("n_shingles"), partner, percent) + F.col("need")
+    mixed = saved(rows.join(splittable(largest), "token").where(early), "mixed-prefixes")
     a, b = mixed.where("root <> main").alias("a"), mixed.alias("b")
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.text_id") < F.col("b.text_id"))
     sizes = [F.col(f"{side}.n_shingles") for side in "ab"]
+    must_share, need = _must_share(*sizes, percent), F.least("a.need", "b.need")
+    met = [F.col(f"{side}.place") < F.col(f"{side}.n_shingles") - must_share + need for side in "ab"]
+    # At best, all shingles after this one are shared too, and all before it in the text where fewer are.
+    possible = F.least("a.place", "b.place") + F.least(*(F.col(f"{side}.n_shingles") - F.col(f"{side}.place") for side in "ab"))
     apart = F.when(F.col("a.hub") == F.col("b.hub"), F.abs(F.col("a.distance") - F.col("b.distance")))
     # The margin covers rounding.
     near = F.coalesce(apart, F.lit(0.0)) <= 1 - percent / 100 + 1e-9
     return (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root")) & once)
-        .where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & near)
+        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root")) & once & near & met[0] & met[1] & (possible >= must_share))
         .groupBy(F.least("a.text_id", "b.text_id").alias("a"), F.greatest("a.text_id", "b.text_id").alias("b"))
-        .agg(
-            F.count("*").alias("shared"),
-            F.min(F.least("a.need", "b.need")).alias("need"),
-            F.max(F.greatest(*(_after_prefix(F.col(f"{side}.n_shingles"), F.col(f"{side}.need"), percent) for side in "ab"))).alias("rest"),
-            F.max(sizes[0] + sizes[1]).alias("both"),
-        )
-        # At best, all shingles after the prefix that ends first are shared too.
-        .where((F.col("shared") >= F.col("need")) & ((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * F.col("both")))
+        .agg(F.count("*").alias("shared"), F.min(need).alias("need"))
+        .where("shared >= need")
         .select("a", "b")
     )
 
@@ -229,7 +187,7 @@ def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
     rows = saved(
         texts.select("text_id", "body")
         .mapInPandas(
-            _prefix_rows(levels, shingle, percent), "token long, text_id long, n_shingles int, need int, typical float"
+            _prefix_rows(levels, shingle, percent), "token long, text_id long, n_shingles int, need int, place int, typical float"
         )
         .withColumn("hub", F.first("text_id").over(so_far))
         .withColumn("hub_size", F.first("n_shingles").over(so_far))
@@ -239,9 +197,9 @@ def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
         "prefixes",
     )
     shared = rows.where("need > 0")
-    from_hub = _compared(_hub_pairs(shared, percent), texts, shingle, percent)
+    from_hub = compared_pairs(_hub_pairs(shared, percent), texts, shingle, percent)
     groups = components(from_hub.where("alike").select("a", "b"))
-    rest = _compared(_pairs_between_groups(shared, groups, from_hub, percent), texts, shingle, percent)
+    rest = compared_pairs(_pairs_between_groups(shared, groups, from_hub, percent), texts, shingle, percent)
     groups = components(groups.toDF("a", "b").unionByName(rest.where("alike").select("a", "b")))
 
     members = (
