@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import benchmarks, licenses, mixing, near_copies, pii, quality, secrets, substrings, suffixes, superminhash, urls
+from wharf.llm import benchmarks, collocations, licenses, mixing, near_copies, pii, quality, secrets, substrings, suffixes, superminhash, urls
 from wharf.session import fresh_folder
 
 
@@ -119,3 +119,8 @@ def near_copy_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, found by signatures, and which document of it stays."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return superminhash.group_near_copies(docs).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language of the documents."""
+    return collocations.find_collocations(_table(spark, folder, "documents").select("text", "lang"))
