@@ -125,12 +125,20 @@ def _hub_pairs(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The shingles by which each text can meet texts that are alike, the rarest first."""
+    rows = _prefix_rows(_levels(texts, size), size, percent)
+    return texts.select("text_id", "body").mapInPandas(
+        rows, "token long, text_id long, n_shingles int, need int, place int, typical float"
+    )
+
+
 def _must_share(one: Column, other: Column, percent: int) -> Column:
     """How many shingles two texts of these sizes share at least if they are alike."""
     return F.ceil((one + other) * percent / (100 + percent))
 
 
-def _pairs_between_groups(rows: DataFrame, groups: DataFrame, from_hub: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(rows: DataFrame, groups: DataFrame, from_hub: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts of different groups that share enough of their prefixes.
 
     In each shingle's list the largest group is joined with the others only, so
@@ -181,14 +189,10 @@ def _pairs_between_groups(rows: DataFrame, groups: DataFrame, from_hub: DataFram
 
 def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
     """For each text with words: ``text_id``, ``first_id``, ``root`` (of its group), ``n_shingles`` and ``component_id``."""
-    levels = _levels(texts, shingle)
     by_token = Window.partitionBy("token").orderBy(F.desc("typical"), "text_id")
     so_far = by_token.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = saved(
-        texts.select("text_id", "body")
-        .mapInPandas(
-            _prefix_rows(levels, shingle, percent), "token long, text_id long, n_shingles int, need int, place int, typical float"
-        )
+        prefixes(texts, shingle, percent)
         .withColumn("hub", F.first("text_id").over(so_far))
         .withColumn("hub_size", F.first("n_shingles").over(so_far))
         .withColumn("next", F.lead("text_id").over(by_token))
@@ -199,7 +203,7 @@ def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:
     shared = rows.where("need > 0")
     from_hub = compared_pairs(_hub_pairs(shared, percent), texts, shingle, percent)
     groups = components(from_hub.where("alike").select("a", "b"))
-    rest = compared_pairs(_pairs_between_groups(shared, groups, from_hub, percent), texts, shingle, percent)
+    rest = compared_pairs(pairs_between_groups(shared, groups, from_hub, percent), texts, shingle, percent)
     groups = components(groups.toDF("a", "b").unionByName(rest.where("alike").select("a", "b")))
 
     members = (

@@ -9,6 +9,9 @@ texts after the first draw.
 
 Texts that agree in all slots of a band meet in a bucket.  With 32 bands of 6 slots, two texts
 that share 85% of their shingles miss each other once in four million pairs.
+
+Texts of a bucket are compared with one hub first, which joins most of a group of near copies.  Only
+where a bucket still holds several groups are their texts compared with each other.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
+from wharf.llm.near_copies import pairs_between_groups, prefixes
 from wharf.llm.rolling import in_batches, mixed
 from wharf.llm.shingles import compared_pairs, shingle_blocks
 from wharf.llm.tables import distinct_texts, saved, splittable, text_id
@@ -28,8 +32,6 @@ from wharf.llm.tables import distinct_texts, saved, splittable, text_id
 SHINGLE = 3
 PERCENT = 85
 BANDS, BAND_SLOTS = 32, 6
-#: Texts of a bucket are first compared with one of so many hubs.
-HUBS = 4
 #: Shingles that draw at the same time, so that their permutations fit in memory.
 AT_ONCE = 1 << 17
 RANK_BITS = np.uint64(40)
@@ -101,9 +103,14 @@ def _large_enough(one: str, other: str, percent: int):
 
 
 def _with_hubs(rows: DataFrame, percent: int) -> DataFrame:
-    """Each text with a few hubs that it shares buckets with, instead of with all their texts."""
-    order = F.xxhash64("text_id", F.col("band") % HUBS)
-    hubs = rows.groupBy("bucket").agg(F.min_by(F.struct("text_id", "n_shingles"), F.struct(order, "text_id")).alias("hub"))
+    """Each text with the hubs of its buckets, instead of with all their texts.
+
+    The hub of a bucket is the text that meets most others over all buckets.  Near copies of one text
+    are closer to it than to each other, so it joins most of its group.
+    """
+    meets = rows.groupBy("text_id").agg(F.sum("count").alias("meets"))
+    known = rows.join(splittable(meets), "text_id")
+    hubs = known.groupBy("bucket").agg(F.max_by(F.struct("text_id", "n_shingles"), F.struct("meets", "text_id")).alias("hub"))
     return (
         rows.join(splittable(hubs), "bucket")
         .where((F.col("text_id") != F.col("hub.text_id")) & _large_enough("n_shingles", "hub.n_shingles", percent))
@@ -112,31 +119,13 @@ def _with_hubs(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _between_groups(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of texts that share a bucket but no group yet.
-
-    The largest group of a bucket is joined with the others only, so its members never meet.
-    """
+def _undecided(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of buckets whose texts are not all in one group yet."""
     placed = rows.join(splittable(groups.withColumnRenamed("node", "text_id")), "text_id", "left").withColumn(
         "root", F.coalesce("root", "text_id")
     )
-    placed = saved(placed, "buckets-grouped")
-    main = (
-        placed.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n_groups"))
-        .where("n_groups > 1")
-        .select("bucket", "main")
-    )
-    open_ = saved(placed.join(splittable(main), "bucket"), "buckets-open")
-    a, b = open_.where("root <> main").alias("a"), open_.alias("b")
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.text_id") < F.col("b.text_id"))
-    return (
-        a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root")) & once & _large_enough("a.n_shingles", "b.n_shingles", percent))
-        .select(F.least("a.text_id", "b.text_id").alias("a"), F.greatest("a.text_id", "b.text_id").alias("b"))
-        .distinct()
-    )
+    mixed_ = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return saved(placed.join(splittable(mixed_.select("bucket")), "bucket").select("text_id").distinct(), "undecided")
 
 
 def group_near_copies(
@@ -167,11 +156,16 @@ def group_near_copies(
         "buckets",
     )
     banded = rows.where("band >= 0")
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = banded.groupBy("bucket").count().where("count > 1")
     banded = saved(banded.join(splittable(shared), "bucket"), "buckets-shared")
-    links = compared_pairs(_with_hubs(banded, percent), texts, shingle, percent).where("alike").select("a", "b")
-    groups = components(links)
-    rest = compared_pairs(_between_groups(banded, groups, percent), texts, shingle, percent)
+    with_hub = compared_pairs(_with_hubs(banded, percent), texts, shingle, percent)
+    groups = components(with_hub.where("alike").select("a", "b"))
+    # Buckets also bring together many texts that are somewhat alike.  Pairs of them are told apart by their rarest
+    # shingles before they are compared.
+    left = saved(texts.select("text_id", "body").join(_undecided(banded, groups), "text_id", "left_semi"), "texts-left")
+    nearest = with_hub.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"), F.min("distance").alias("distance"))
+    apart = pairs_between_groups(prefixes(left, shingle, percent).where("need > 0"), groups, nearest, percent)
+    rest = compared_pairs(apart, left, shingle, percent)
     groups = components(groups.toDF("a", "b").unionByName(rest.where("alike").select("a", "b")))
 
     members = saved(
