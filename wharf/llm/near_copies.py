@@ -111,14 +111,15 @@ def _prefix_rows(levels: np.ndarray, size: int, percent: int):
 def _hub_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Each text with the hub of most of its shingles.
 
-    This only saves work later, so pairs that share little can be left to the full search.
+    This only saves work later, so pairs that share little can be left to the full search.  Texts
+    that are alike share at least a tenth of their shingles in the prefix.
     """
     sizes = [F.col("n_shingles"), F.col("hub_size")]
     return (
         rows.where((F.col("hub") != F.col("text_id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
         .groupBy("text_id", "hub")
-        .agg(F.count("*").alias("count"), F.first("need").alias("need"))
-        .where("count >= need")
+        .agg(F.count("*").alias("count"), F.first("n_shingles").alias("n_shingles"))
+        .where("10 * count >= n_shingles")
         .groupBy("text_id")
         .agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
         .select(F.col("text_id").alias("a"), "b")
@@ -178,13 +179,24 @@ def pairs_between_groups(rows: DataFrame, groups: DataFrame, from_hub: DataFrame
     apart = F.when(F.col("a.hub") == F.col("b.hub"), F.abs(F.col("a.distance") - F.col("b.distance")))
     # The margin covers rounding.
     near = F.coalesce(apart, F.lit(0.0)) <= 1 - percent / 100 + 1e-9
-    return (
+    pairs = (
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root")) & once & near & met[0] & met[1] & (possible >= must_share))
         .groupBy(F.least("a.text_id", "b.text_id").alias("a"), F.greatest("a.text_id", "b.text_id").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(need).alias("need"))
         .where("shared >= need")
         .select("a", "b")
     )
+    return _sharing_enough(pairs, rows, percent)
+
+
+def _sharing_enough(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose whole prefixes share so little that all shingles after them would not make up for it."""
+    after = F.first(F.ceil(F.col("n_shingles") * percent / 100) - F.col("need")).alias("after")
+    own = rows.groupBy("text_id").agg(F.collect_list("token").alias("tokens"), F.first("n_shingles").alias("n"), after)
+    for side in "ab":
+        pairs = pairs.join(splittable(own.select([F.col(c).alias(side if c == "text_id" else f"{c}_{side}") for c in own.columns])), side)
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return pairs.where(shared + F.greatest("after_a", "after_b") >= _must_share(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _grouped(texts: DataFrame, percent: int, shingle: int) -> DataFrame:

@@ -164,7 +164,8 @@ def group_near_copies(
     # shingles before they are compared.
     left = saved(texts.select("text_id", "body").join(_undecided(banded, groups), "text_id", "left_semi"), "texts-left")
     nearest = with_hub.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"), F.min("distance").alias("distance"))
-    apart = pairs_between_groups(prefixes(left, shingle, percent).where("need > 0"), groups, nearest, percent)
+    rarest = saved(prefixes(left, shingle, percent).where("need > 0"), "prefixes-left")
+    apart = pairs_between_groups(rarest, groups, nearest, percent)
     rest = compared_pairs(apart, left, shingle, percent)
     groups = components(groups.toDF("a", "b").unionByName(rest.where("alike").select("a", "b")))
 
