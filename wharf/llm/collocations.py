@@ -8,7 +8,8 @@ question: a further pass counts just those.  Passes end when no border phrase fa
 sample decides how many passes there are, never the result.
 
 Tasks know the proposed phrases by a filter of fixed size.  It may let more phrases through than
-were proposed, which costs counting but changes no count, and it never keeps one out.
+were proposed, which costs counting but changes no count, and it never keeps one out.  Phrases are
+counted by 64-bit keys; only the frequent ones are read as text, in a last pass.
 """
 
 from __future__ import annotations
@@ -36,12 +37,13 @@ SAMPLE_EVERY, SAMPLE_MIN = 8, 2
 #: Bits of the filter, and the parts in which it is put together.
 FILTER_BITS, FILTER_PARTS = 1 << 26, 64
 #: Text that is counted at a time.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 18
 
 UNKNOWN_LANG = "und"
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BLANKS = np.isin(np.arange(256), list(b" \t"))
-COUNTS = "lang string, words int, phrase string, key long, n long"
+COUNTS = "lang_code int, words int, key long, n long"
+NAMES = "lang string, key long, phrase string"
 
 
 @dataclass(frozen=True)
@@ -69,50 +71,72 @@ def _phrases(raw: bytes, lang: str, max_words: int) -> Iterator[tuple[int, np.nd
         yield n, first, mixed(spans.at(first, n) + np.uint64(crc32(f"{n}:{lang}".encode()))), start[first], end[first + n - 1]
 
 
+def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """Texts of one language joined to blocks, with single spaces and A-Z in lower case."""
+    for frame in frames:
+        for lang, texts in frame.groupby("lang", sort=False)["body"]:
+            for _, block in in_blocks(texts, BLOCK_BYTES):
+                yield lang, re.sub(rb"[ \t]+", b" ", block.lower())
+
+
+def _admitted(filter_: Filter, shorter: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether both phrases of one word less are proposed; ``shorter`` has their keys by their first word."""
+    known = filter_.has(shorter)
+    return known[first] & known[first + 1]
+
+
 def _counter(max_words: int, allowed=None, counted=None):
     """Count the phrases of each language; without ``allowed`` all of them.
 
     ``allowed`` holds the proposed phrases and ``counted`` those of the pass before, whose phrases are left out.
     """
 
-    def admitted(filter_: Filter, keys: dict[int, np.ndarray], n: int, first: np.ndarray) -> np.ndarray:
-        """Whether both phrases of one word less are proposed."""
-        if n == 1:
-            return np.ones(len(first), bool)
-        known = filter_.has(keys[n - 1])
-        return known[first] & known[first + 1]
+    def parts(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
+        for lang, raw in _blocks(frames):
+            shorter = np.zeros(0, np.uint64)
+            for n, first, key, _, _ in _phrases(raw, lang, max_words):
+                by_word = np.zeros(len(first) if n == 1 else len(shorter), np.uint64)
+                by_word[first] = key
+                if n > 1 and allowed is not None:
+                    wanted = _admitted(allowed.value, shorter, first)
+                    if counted is not None:
+                        wanted &= ~_admitted(counted.value, shorter, first)
+                    key = key[wanted]
+                elif counted is not None:
+                    key = key[:0]
+                shorter = by_word
+                different, count = np.unique(key, return_counts=True)
+                yield {
+                    "lang_code": np.full(len(count), crc32(lang.encode()) >> 1, np.int32),
+                    "words": np.full(len(count), n, np.int32),
+                    "key": different.view(np.int64),
+                    "n": count,
+                }
+
+    return lambda frames: in_batches(parts(frames))
+
+
+def _namer(max_words: int, wanted):
+    """The text of the phrases in a filter, once for each block that has them."""
 
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
-        for frame in frames:
-            for lang, texts in frame.groupby("lang", sort=False)["body"]:
-                for _, block in in_blocks(texts, BLOCK_BYTES):
-                    raw = re.sub(rb"[ \t]+", b" ", block.lower())
-                    keys: dict[int, np.ndarray] = {}
-                    for n, first, key, start, end in _phrases(raw, lang, max_words):
-                        if allowed is not None:
-                            # By their first word, so that a phrase finds the shorter ones in it.
-                            keys[n] = np.zeros(keys[1].size if n > 1 else len(first), np.uint64)
-                            keys[n][first] = key
-                            wanted = admitted(allowed.value, keys, n, first)
-                            if counted is not None:
-                                wanted &= ~admitted(counted.value, keys, n, first)
-                            key, start, end = key[wanted], start[wanted], end[wanted]
-                        different, at, count = np.unique(key, return_index=True, return_counts=True)
-                        phrases = [str(raw[s:e], "utf-8") for s, e in zip(start[at].tolist(), end[at].tolist())]
-                        yield {
-                            "lang": np.full(len(at), lang, object),
-                            "words": np.full(len(at), n, np.int32),
-                            "phrase": np.array(phrases, object),
-                            "key": different.view(np.int64),
-                            "n": count,
-                        }
+        for lang, raw in _blocks(frames):
+            for _, _, key, start, end in _phrases(raw, lang, max_words):
+                asked = wanted.value.has(key)
+                different, at = np.unique(key[asked], return_index=True)
+                spans = zip(start[asked][at].tolist(), end[asked][at].tolist())
+                yield {
+                    "lang": np.full(len(at), lang, object),
+                    "key": different.view(np.int64),
+                    "phrase": np.array([str(raw[s:e], "utf-8") for s, e in spans], object),
+                }
 
     return lambda frames: in_batches(parts(frames))
 
 
 def _counts(texts: DataFrame, *counter) -> DataFrame:
     found = texts.mapInPandas(_counter(*counter), COUNTS)
-    return found.groupBy("lang", "words", "phrase").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
+    return found.groupBy("key", "words", "lang_code").agg(F.sum("n").alias("n"))
 
 
 def _filter(proposed: DataFrame, before: Filter | None = None) -> Filter:
@@ -132,28 +156,43 @@ def _filter(proposed: DataFrame, before: Filter | None = None) -> Filter:
     return Filter(bits)
 
 
-def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
-    """``lang, words, phrase, n`` for all words, and for all phrases that occur ``min_count`` times or more.
+def frequent_phrases(
+    texts: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """``lang, words, phrase, n`` for phrases that occur ``min_count`` times or more, and ``lang, n`` for all words.
 
     ``texts`` has ``lang`` and ``body``, neither NULL.
     """
     context = texts.sparkSession.sparkContext
     sample = texts.where(F.pmod(F.xxhash64("body"), F.lit(SAMPLE_EVERY)) == 0)
     proposed = _filter(_counts(sample, max_words).where(F.col("n") >= SAMPLE_MIN))
-    counted, results = None, []
+    counted, frequent, totals = None, None, None
     while True:
         allowed = context.broadcast(proposed)
         counts = _counts(texts, max_words, allowed, counted)
-        results.append(saved(counts.where((F.col("n") >= min_count) | (F.col("words") == 1)), "phrases"))
+        if totals is None:
+            # The first pass counts every word; the sums of the rare ones are kept with the frequent phrases.
+            rare = (F.col("words") == 1) & (F.col("n") < min_count)
+            counts = counts.groupBy(F.when(~rare, F.col("key")).alias("key"), "words", "lang_code").agg(F.sum("n").alias("n"))
+            results = saved(counts.where(F.col("key").isNull() | (F.col("n") >= min_count)), "phrases")
+            totals = results.where("words = 1").groupBy("lang_code").agg(F.sum("n").alias("n"))
+            frequent = results.where("key is not null")
+            new = frequent
+        else:
+            new = saved(counts.where(F.col("n") >= min_count), "phrases")
+            frequent = frequent.unionByName(new)
         # Border phrases that are frequent after all; phrases that hold them have not been counted.
-        found = _filter(results[-1].where(F.col("n") >= min_count), proposed)
+        found = _filter(new, proposed)
         if (found.bits == proposed.bits).all():
             break
         proposed, counted = found, allowed
-    every = results[0]
-    for more in results[1:]:
-        every = every.unionByName(more)
-    return every.drop("key")
+    named = texts.mapInPandas(_namer(max_words, context.broadcast(_filter(frequent))), NAMES)
+    phrases = saved(
+        named.groupBy("key").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase")).join(frequent, "key").drop("key"),
+        "phrases-named",
+    )
+    langs = texts.select("lang").distinct().withColumn("lang_code", F.shiftright(F.crc32("lang"), 1).cast("int"))
+    return phrases.drop("lang_code"), langs.join(totals, "lang_code").select("lang", "n")
 
 
 def _part(first: int | Column, length: int | Column) -> Column:
@@ -201,8 +240,7 @@ def find_collocations(
     each time.  Columns of other names are ignored.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit(UNKNOWN_LANG)).alias("lang"), F.col(f"`{text}`").alias("body")).where(F.length("body") > 0)
-    phrases = frequent_phrases(texts, min_count, max_words)
-    totals = phrases.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases, totals = frequent_phrases(texts, min_count, max_words)
     scored = (
         _scored(phrases, min_count)
         .join(_absorbed(phrases, min_count, max_words), ["lang", "phrase"], "left")
