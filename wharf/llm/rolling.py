@@ -15,6 +15,8 @@ import pandas as pd
 
 #: Rows handed to Spark at once.
 BATCH_ROWS = 200_000
+#: Longer sequences compute their powers anew, so that one long text does not fill a worker's memory for good.
+KEPT_POWERS = 1 << 19
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SPACE_BYTES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -51,7 +53,7 @@ class Spans:
                 np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x, np.uint64)]))
                 for x in (np.uint64(base), np.uint64(pow(base, -1, 1 << 64)))
             )
-            if size <= 1 << 22:
+            if size <= KEPT_POWERS:
                 cls._powers[base] = kept
         return kept
 
