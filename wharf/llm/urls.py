@@ -9,6 +9,7 @@ and not which top-level domain or language it has.
 from __future__ import annotations
 
 import itertools
+import random
 import string
 
 from pyspark.ml import PipelineModel
@@ -28,7 +29,7 @@ RULES = (
 )
 #: Most labelled rows used for training; more are thinned by hash, alike on every run.
 MAX_LABELLED = 5_000
-FEATURES = 1 << 14
+FEATURES = 1 << 18
 
 #: Made-up names of ordinary hosts, in several languages.
 ORDINARY_NAMES = """
@@ -42,9 +43,15 @@ ORDINARY_NAMES = """
     stadtwerke bibliothek gartenbau nachrichten wetterdienst rathaus schule kochbuch wanderverein buchhandlung
     mairie librairie jardinage actualites meteo recettes ecole musee-municipal voyage cinema-quartier
     ayuntamiento noticias biblioteca-central cocina escuela jardines museo viajes deportes tiempo-hoy
-    anna-writes thomas-notes other-thoughts the-gathering then-and-now thursday-group northern-lights weathering
-    smith-and-sons brothers three-rivers station nation-builders thinking-aloud tables-and-chairs shared-house
+    alphabet better-homes tibetan-art essex-walks unisex-salon specialists adventure readers-club roads address-book
+    pillar pillow-shop spinning-wheel winter-sports window-frames free-library student-loans-advice tracks-and-trails
 """.split()
+#: Syllables of invented brand names; most ordinary hosts carry a name that no dictionary has.
+SYLLABLES = """
+    ba be bo bri ca co da de di do el en fa fi fo ga ge go ha he hi in ja jo ka ke ki ko la le li lo lu ma me mi mo mu na ne
+    ni no nu on or pa pe po qua ra re ri ro ru sa se si so sta sto ta te ti to tra tri tu un va ve vi vo wa we wi ya yo za zo
+""".split()
+BRANDS = 170
 #: Words that mark hosts for gambling, pills, adult content, advertising, dubious loans and link farms.
 SPAM_NAMES = """
     casino casinos slots jackpot poker bets bet betting free-bets win-big win-money winner free-spins lottery lotto roulette
@@ -55,7 +62,7 @@ SPAM_NAMES = """
     spam spam-links spam-blog mass-spam link-farm seo-links buy-followers replica-watches cheap-replica
     sofortkredit wetten potenzpillen gratis-casino pilules apuestas pastillas prestamos-rapidos
 """.split()
-TOP_LEVEL_DOMAINS = ("com", "net", "org")
+DOMAINS = ("com", "net", "org")
 LANGUAGES = ("en", "de", "fr", "es")
 
 
@@ -88,19 +95,30 @@ def _with_ngrams(urls: DataFrame) -> DataFrame:
     return urls.withColumn("ngrams", F.concat(*(runs(t, m, n) for t, m in ((host, "h:"), (path, "p:")) for n in (3, 4))))
 
 
+def brand_names(n: int = BRANDS, seed: int = 1) -> list[str]:
+    """Invented names of two to four syllables or of three consonants."""
+    rng = random.Random(seed)
+    letters = "bcdfghklmnprstvwz"
+    return [
+        "".join(rng.choices(letters, k=3)) if i % 5 == 0 else "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
+        for i in range(n)
+    ]
+
+
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """A small made-up table of ``url`` and ``verdict``: spam hosts to block, ordinary ones to allow.
 
     Every name occurs once under each top-level domain and in each language, so
     neither says anything about the verdict.  It stands alone or beside an
-    ordinary name, so one spam word is enough to block.
+    ordinary name, with or without a hyphen, so one spam word is enough to block.
     """
+    ordinary = ORDINARY_NAMES + brand_names()
     rows = []
-    for verdict, names in (("allow", ORDINARY_NAMES), ("block", SPAM_NAMES)):
+    for verdict, names in (("allow", ordinary), ("block", SPAM_NAMES)):
         for i, name in enumerate(names):
-            for j, (domain, lang) in enumerate(itertools.product(TOP_LEVEL_DOMAINS, LANGUAGES)):
-                other = ORDINARY_NAMES[(7 * i + 11 * j + 1) % len(ORDINARY_NAMES)]
-                host = (name, f"{name}-{other}", f"{other}-{name}")[(i + j) % 3]
+            for j, (domain, lang) in enumerate(itertools.product(DOMAINS, LANGUAGES)):
+                other = ordinary[(7 * i + 11 * j + 1) % len(ordinary)]
+                host = (name, f"{name}-{other}", f"{other}{name}", f"{name}{other}")[(i + j + j // 4) % 4]
                 prefix, ending = ("", "www.", "m.", "blog.")[(i + j // 4 + j) % 4], ("", "/", ".html")[(i + j // 3) % 3]
                 number = 1 + (7919 * (12 * i + j)) % 9973
                 rows.append((f"https://{prefix}{host}.example.{domain}/{lang}/{number}{ending}", verdict))
@@ -121,7 +139,7 @@ def train_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED, url:
         .limit(max_labelled)
     )
     counting = HashingTF(inputCol="ngrams", outputCol="counts", numFeatures=FEATURES, binary=True)
-    regression = LogisticRegression(featuresCol="counts", maxIter=30, regParam=0.01)
+    regression = LogisticRegression(featuresCol="counts", maxIter=30, regParam=0.002)
     return PipelineModel([counting, regression.fit(counting.transform(_with_ngrams(rows)))])
 
 
