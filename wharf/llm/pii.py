@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.llm.tables import free_name
 from wharf.llm.text import let
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 JOINED_KINDS = ("joined_card", "joined_phone")
-LOOSE_KINDS = ("hidden_email", "local_phone", "account", *JOINED_KINDS)
+LOOSE_KINDS = ("hidden_email", "national_id", "local_phone", "account", *JOINED_KINDS)
 KINDS = BASE_KINDS + LOOSE_KINDS
 
 LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -38,19 +39,24 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE = {
     "hidden_email": re.compile(r"\b[A-Za-z0-9._-]{1,64} ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z]{2,20}){1,3}"),
-    "local_phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[ ./-][0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9])"),
-    "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b"),
+    "local_phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[ ./-][0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9])|(?<![0-9+.-])[0-9]{10,11}(?![0-9])"),
+    "national_id": re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),
 }
+#: Bank accounts come in groups of four; the last group may be shorter.
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}\b(?: ?[A-Z0-9]{1,3}\b)?|\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b")
+DATE = re.compile(
+    r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-./ ])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-./ ])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])"
+)
 GROUP = re.compile("[0-9]+")
 #: Cards are printed in at most so many groups of digits.
 CARD_GROUPS = 5
-CONTACT = re.compile(r"(?i)\b(call|phone|tel|mobile|cell|fax|reach|contact|dial|ring|write|mail|iban|account|pay|transfer)")
+CONTACT = re.compile(r"(?i)\b(call|phone|tel|mobile|cell|fax|reach|contact|dial|ring|write|mail|iban|account|pay|transfer|ssn|social security)")
 REFERENCE = re.compile(r"(?i)\b(order|invoice|version|release|dated?|isbn|part|serial|ticket|section|page|ref|build|no)\b")
 CONTEXT_CHARS = 40
 #: What the trees see of a span, in this order.
 FEATURES = (
     "digits", "letters", "groups", "longest_group", "first_group", "last_group",
-    "brackets", "dots", "dashes", "contact_word", "reference_word", "joined",
+    "brackets", "dots", "dashes", "contact_word", "reference_word", "joined", "date", "valid_account",
 )
 SPAN_FIELDS = {
     "rank": T.IntegerType(), "start": T.IntegerType(), "end": T.IntegerType(),
@@ -123,10 +129,26 @@ def _joined_phones(text: str) -> Iterator[tuple[int, int]]:
                 yield m.start(), g.end()
 
 
+def _remainder(account: str) -> int:
+    """The check sum of a bank account number: 1 if it is valid."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each without its last group as well if a short word or number may follow."""
+    for m in ACCOUNT.finditer(text):
+        yield m.span()
+        whole, space, last = m.group().rpartition(" ")
+        if space and len(last) < 4 and len(whole) >= 12:
+            yield m.start(), m.start() + len(whole)
+
+
 def _loose_spans(text: str) -> Iterator[tuple[str, Iterator[tuple[int, int]]]]:
     """For each loose kind its spans by start."""
     for kind, pattern in LOOSE.items():
         yield kind, (m.span() for m in pattern.finditer(text))
+    yield "account", _accounts(text)
     yield "joined_card", _joined_cards(text)
     yield "joined_phone", _joined_phones(text)
 
@@ -138,6 +160,7 @@ def _features(text: str, start: int, end: int, kind: str) -> list[float]:
         sum(groups), sum(map(str.isalpha, span)), len(groups), max(groups), groups[0], groups[-1],
         span.count("(") + span.count("["), span.count("."), span.count("-"),
         bool(CONTACT.search(before)), bool(REFERENCE.search(before)), kind in JOINED_KINDS,
+        bool(DATE.search(span)), kind == "account" and _remainder(span) == 1,
     )
     return [float(x) for x in counts]
 
@@ -178,15 +201,20 @@ def labelled_examples(seed: int = 1, each: int = 150) -> list[tuple[str, bool]]:
     rng = random.Random(seed)
 
     def digits(shape: str) -> str:
-        return _filled(shape, rng)
+        filled = _filled(shape, rng)
+        # Real account numbers have valid check digits.
+        return f"{filled[:2]}{98 - _remainder(filled[:2] + '00' + filled[4:]):02}{filled[4:]}" if shape in personal["account"] else filled
 
     personal = {
         "phone": ["(999) 555-0999", "999-555-0999", "099 555 0199", "(099) 5555 0199"],
         "mail": ["ann.b99 (at) example.com", "li99 [at] mail.example [dot] org"],
-        "account": ["GB99 TEST 9999 9999 9999 99", "DE99 9999 9999 9999 9999", "FR99 9999 9999 9999"],
+        "account": ["GB99 TEST 9999 9999 9999 99", "DE99 9999 9999 9999 9999", "DE99 9999 9999 9999 9999 99", "DE99999999999999999999", "FR99 9999 9999 9999"],
+        "digits": ["4199559999", "02099559999"],
+        "identity": ["123-99-1999", "499-19-9999", "299-49-9199"],
     }
     other = {
-        "date": ["99-99-9999", "99.99.2099", "2099-09-99", "99/99 2099"],
+        "date": ["99-99-9999", "99.99.2099", "2009-09-19", "09/19 2009", "2019-09-09 12 99", "09.09.2019 12.99", "19-09-2009"],
+        "number": ["9999999999", "19999999999"],
         "version": ["99.99.99", "99.999.99.9999"],
         "order": ["99-999-9999-99", "999-99-99", "9999 9999 9999"],
         "part": ["AB99 PART 9999 9999 XY99", "ZX99 9999 9999 9999"],
@@ -195,7 +223,10 @@ def labelled_examples(seed: int = 1, each: int = 150) -> list[tuple[str, bool]]:
         "phone": ["call me on ", "tel. ", "my phone: ", "and "],
         "mail": ["write to ", "contact ", "by mail ", "and "],
         "account": ["pay to account ", "iban ", "transfer to "],
-        "date": ["dated ", "on the day ", "release of "],
+        "digits": ["call me on ", "tel. ", "phone ", "mobile: "],
+        "identity": ["ssn ", "social security number ", "my ssn is ", "and "],
+        "date": ["dated ", "on the day ", "release of ", "and ", "call on "],
+        "number": ["order ", "total ", "and ", "id "],
         "version": ["version ", "build ", "section "],
         "order": ["order ", "invoice ", "ticket no "],
         "part": ["part ", "serial ", "ref "],
@@ -320,13 +351,14 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
             let(x["features"], model.score) >= F.coalesce(F.try_element_at(threshold, x["kind"]), F.lit(float("inf")))
         )
 
-    return docs.drop("pii").withColumn("_candidates", candidate_spans(F.col(text))).withColumn(
+    candidates = free_name(docs, "candidates")
+    return docs.drop("pii").withColumn(candidates, candidate_spans(F.col(text))).withColumn(
         "pii",
         F.transform(
-            F.array_sort(F.filter("_candidates", wanted)),
+            F.array_sort(F.filter(candidates, wanted)),
             lambda x: F.struct(x["rank"], x["start"], x["end"], x["kind"]),
         ),
-    ).drop("_candidates")
+    ).drop(candidates)
 
 
 @F.pandas_udf(T.StringType())
