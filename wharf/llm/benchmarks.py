@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.rolling import SIGN_BYTES, Words, block_words, in_blocks
-from wharf.llm.tables import saved
+from wharf.llm.tables import free_name, saved
 
 WINDOW = 10
 #: Text that one suffix array covers.
@@ -160,15 +160,15 @@ def find_benchmark_passages(
     chars = items.agg(F.sum(F.length("body"))).first()[0] or 0
     n_blocks = max(1, -(-chars // block_chars))
     found = docs.drop("n_words", "n_hit", "benchmark_items", "benchmark_spans")
+    passes = [free_name(docs, f"found{number}") for number in range(n_blocks)]
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("name", "body"), F.lit(n_blocks)) == number).distinct().collect()
         looked_up = spark.sparkContext.broadcast(([r["name"] for r in block], *_windows([r["body"] for r in block], window)))
         search = _search_texts(window, looked_up)
-        found = found.withColumn(f"_found{number}", search(F.coalesce(F.col(text), F.lit(""))))
+        found = found.withColumn(passes[number], search(F.coalesce(F.col(text), F.lit(""))))
         if n_blocks > 1:
             # One pass at a time, so that a task holds one block of the benchmark only.
             found = saved(found, "benchmark-found")
-    passes = [f"_found{number}" for number in range(n_blocks)]
     nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("hit"))
 
     def counted(acc, x):

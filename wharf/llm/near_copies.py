@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wharf.llm.components import components
 from wharf.llm.rolling import in_batches
 from wharf.llm.shingles import compared_pairs, shingle_blocks
-from wharf.llm.tables import distinct_texts, saved, splittable, text_id
+from wharf.llm.tables import distinct_texts, free_name, saved, splittable, text_id
 from wharf.llm.text import SPACES
 
 SHINGLE = 5
@@ -243,11 +243,12 @@ def link_near_copies(
     """
     found = _grouped(distinct_texts(docs, doc_id, text), percent, shingle).drop("first_id", "root")
     added = ["n_shingles", "component_id"]
-    own = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
+    key = free_name(docs, "text_id")
     return (
-        docs.select(*own, text_id(F.col(text)).alias("_text_id"))
-        .join(splittable(found.withColumnRenamed("text_id", "_text_id")), "_text_id", "left")
-        .drop("_text_id")
+        docs.select(*own, text_id(F.col(text)).alias(key))
+        .join(splittable(found.withColumnRenamed("text_id", key)), key, "left")
+        .drop(key)
         .withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)).cast("long"))
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(doc_id)))
     )

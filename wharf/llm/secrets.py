@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.tables import splittable
+from wharf.llm.tables import free_name, splittable
 from wharf.llm.text import let
 
 LEDGER_SCHEMA = "blob binary, rule_version string, kind string, spans array<struct<start:int,end:int>>"
@@ -148,11 +148,12 @@ def scan_versions(
             ).alias("secrets")
         )
     )
+    key = free_name(versions, "blob")
     return (
-        versions.drop("secrets")
-        .withColumn("_blob", blob)
-        .join(findings.withColumnRenamed("blob", "_blob"), "_blob", "left")
-        .drop("_blob")
+        versions.withColumn(key, blob)
+        .drop("secrets")
+        .join(findings.withColumnRenamed("blob", key), key, "left")
+        .drop(key)
         .withColumn(
             "secrets",
             F.coalesce("secrets", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.rolling import Spans, Words, block_words, in_batches, in_blocks
-from wharf.llm.tables import distinct_texts, saved, splittable, text_id
+from wharf.llm.tables import distinct_texts, free_name, saved, splittable, text_id
 
 PERIOD = 31
 #: All differences modulo 31 occur between two of these remainders.
@@ -113,13 +113,14 @@ def remove_repeated_passages(
     judged on the input, not on what is left.
 
     NULL and blank texts have no words.  Rows that repeat an id do not count as
-    earlier than each other.  A row without an id comes after all others.
+    earlier than each other.  Ids count as whole
+    numbers; a row whose id is NULL or no number comes after all others.
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     last = (1 << 63) - 1
-    rows = docs.withColumn("_id", F.coalesce(F.col(doc_id).cast("long"), F.lit(last)))
-    texts = distinct_texts(rows, "_id", text)
+    number = F.coalesce(F.col(doc_id).try_cast("long"), F.lit(last))
+    texts = distinct_texts(docs.select(number.alias("id"), F.col(text).alias("text")), "id", "text")
 
     anchors = texts.select("text_id", "body").mapInPandas(_anchor_rows(window), "anchor long, text_id long")
     anchors = saved(anchors, "anchors")
@@ -148,17 +149,18 @@ def remove_repeated_passages(
         "passages-cut",
     )
     added = ["n_words", "n_removed", "kept_sha256", "kept"]
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in [text.lower(), *added]]
+    id_, key, first, all_words = (free_name(docs, name) for name in ("id", "text_id", "first_id", "all_words"))
     # A later copy of a text has all of its windows in the first one.
-    copy = (F.col("_id") > F.col("first_id")) & (F.col("all_words") >= window)
+    copy = (F.col(id_) > F.col(first)) & (F.col(all_words) >= window)
     nothing = hashlib.sha256(b"").hexdigest()
     return (
-        rows.withColumn("text_id", text_id(F.col(text)))
-        .select("_id", "text_id", *(F.col(f"`{c}`") for c in docs.columns if c not in [text, *added]))
-        .join(cut.withColumnRenamed("n_words", "all_words"), "text_id", "left")
+        docs.select(number.alias(id_), text_id(F.col(text)).alias(key), *own)
+        .join(cut.withColumnsRenamed({"text_id": key, "first_id": first, "n_words": all_words}), key, "left")
         .select(
-            *(F.col(f"`{c}`") for c in docs.columns if c not in [text, *added]),
-            F.coalesce("all_words", F.lit(0)).cast("long").alias("n_words"),
-            F.when(copy, F.col("all_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
+            *own,
+            F.coalesce(all_words, F.lit(0)).cast("long").alias("n_words"),
+            F.when(copy, F.col(all_words)).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
             F.when(copy | F.col("kept_sha256").isNull(), nothing).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
             *([F.when(copy, "").otherwise(F.coalesce("kept", F.lit(""))).alias("kept")] if keep_text else []),
         )

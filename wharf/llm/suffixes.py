@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.rolling import BYTE_VALUES, Spans, in_batches, in_blocks
-from wharf.llm.tables import distinct_texts, saved, splittable, text_id
+from wharf.llm.rolling import BYTE_VALUES, Spans, in_batches, in_blocks, mixed
+from wharf.llm.tables import distinct_texts, free_name, saved, splittable, text_id
 
 DEPTH = 400
 PIECE = 128
@@ -74,6 +74,11 @@ class _Runs:
         return Spans(self._values, 1)
 
 
+def _place_hash(text: np.ndarray, place: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of a place in a text; two seeds give 128 bits together."""
+    return mixed(mixed(text + np.uint64(seed)) + place).view(np.int64)
+
+
 def _first_digits(depth: int):
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for frame in frames:
@@ -106,11 +111,11 @@ def _second_digits(depth: int):
                 whole = (low_end >= begin) & (high_end + depth <= end)
                 span_start, span_length = np.where(whole, low_end, 0), np.where(whole, STEP - 1 + depth, 0)
                 # What reaches over the text's ends equals nothing else.
-                own = np.arange(len(run)) + (keys[done + text[run]] & ~0xFFFFFFFF)
+                own = keys[done + text[run]].view(np.uint64), (high_end - begin).astype(np.uint64)
                 yield {
                     "common": runs.spans[0].at(high_end, depth - STEP + 1).view(np.int64),
-                    "high": np.where(whole, runs.spans[0].at(span_start, span_length).view(np.int64), own),
-                    "low": np.where(whole, runs.second().at(span_start, span_length).view(np.int64), own),
+                    "high": np.where(whole, runs.spans[0].at(span_start, span_length).view(np.int64), _place_hash(*own, 1)),
+                    "low": np.where(whole, runs.second().at(span_start, span_length).view(np.int64), _place_hash(*own, 2)),
                     "text_id": keys[done + text[run]],
                     # Two runs can each hold a part of one step, which does not make it a repeat.
                     "step": (high_end - begin).astype(np.int32),
@@ -175,7 +180,7 @@ def remove_repeated_bytes(
     """
     if depth < PIECE + STEP:
         raise ValueError(f"depth must be at least {PIECE + STEP} bytes")
-    texts = distinct_texts(docs.withColumn("_id", F.lit(0)), "_id", text)
+    texts = distinct_texts(docs.select(F.lit(0).alias("id"), F.col(text).alias("text")), "id", "text")
 
     digits = saved(
         texts.select("text_id", "body").mapInPandas(_first_digits(depth), "digit long, text_id long, pivot long"),
@@ -201,10 +206,10 @@ def remove_repeated_bytes(
     )
     steps = saved(steps.join(splittable(groups.select("common", "alike")), "common").drop("common"), "repeated-steps")
     spans = steps.where("not alike").groupBy("high", "low").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-    mixed = saved(steps.where("not alike").join(splittable(spans), ["high", "low"]).drop("high", "low"), "mixed-steps")
+    partly = saved(steps.where("not alike").join(splittable(spans), ["high", "low"]).drop("high", "low"), "mixed-steps")
 
     # One of several equal steps speaks for all of them.
-    still_open = mixed.where("a = b or place = a").groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    still_open = partly.where("a = b or place = a").groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     strings = saved(
         texts.join(still_open, "text_id")
         .select("text_id", "body", "ranges")
@@ -216,7 +221,7 @@ def remove_repeated_bytes(
     found = (
         steps.where("alike")
         .select("text_id", "first", "last")
-        .unionByName(mixed.where("a < b").select("text_id", "first", "last"))
+        .unionByName(partly.where("a < b").select("text_id", "first", "last"))
         .unionByName(
             strings.join(splittable(equal), ["high", "low"]).select("text_id", "first", F.col("first").alias("last"))
         )
@@ -233,10 +238,11 @@ def remove_repeated_bytes(
         "bytes-cut",
     )
     counts = ["n_bytes", "n_removed", "n_spans"]
-    own = [F.col(f"`{c}`") for c in docs.columns if c not in [text, *counts, "kept_sha256", "kept"]]
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in [text.lower(), *counts, "kept_sha256", "kept"]]
+    key = free_name(docs, "text_id")
     return (
-        docs.select(text_id(F.col(text)).alias("_text_id"), *own)
-        .join(cut.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
+        docs.select(text_id(F.col(text)).alias(key), *own)
+        .join(cut.withColumnRenamed("text_id", key), key, "left")
         .select(
             *own,
             *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),

@@ -20,6 +20,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def splittable(df: DataFrame) -> DataFrame:
     """Deal aggregated rows out anew before they join the rows they came from.
 
@@ -58,4 +66,7 @@ def distinct_texts(docs: DataFrame, doc_id: str, text: str, keep_row: bool = Fal
         .option("path", fresh_folder(spark, "texts"))
         .saveAsTable(name)
     )
-    return spark.table(name)
+    texts = spark.table(name)
+    # The frame knows its files and buckets by now; dropping an external table leaves both.
+    spark.sql(f"DROP TABLE {name}")
+    return texts
