@@ -70,10 +70,13 @@ def table(spark, docs, small_dir):
 
 def test_secrets(table, tmp_path):
     kinds = [r.kind for r in secrets.BASE_RULES]
+    scanned = set()
     for _ in range(2):  # The second scan finds everything in the ledger.
         for r in secrets.scan_versions(table, str(tmp_path / "ledger")).collect():
             found = {(s["kind"], s["start"], s["end"]) for s in r["secrets"] if s["kind"] in kinds}
             assert found == plain_secrets(r["text"] or ""), r["doc_id"]
+        scanned.add(table.sparkSession.read.parquet(str(tmp_path / "ledger")).count())
+    assert len(scanned) == 1
 
 
 def test_personal_data(spark, table):
@@ -96,6 +99,24 @@ def test_numbers_side_by_side_are_found_apart(spark):
     assert {r["clean"] for r in found} == {"a [CARD] [CARD] b", "des [PHONE] [IP] du", rows[2][0]}
 
 
+def test_looser_forms_of_personal_data(spark):
+    # Numbers and names are made up for the test, or are well-known samples.
+    rows = {
+        "my ssn is 219-09-9999 ok": "my ssn is [NATIONAL_ID] ok",
+        "phone 4155550132 now": "phone [LOCAL_PHONE] now",
+        "call (415) 555-0132": "call [LOCAL_PHONE]",
+        "pay to DE89 3704 0044 0532 0130 00 today": "pay to [ACCOUNT] today",
+        "iban GB29 NWBK 6016 1331 9268 19 FOR rent": "iban [ACCOUNT] FOR rent",
+        "iban DE89370400440532013000.": "iban [ACCOUNT].",
+        "ann (at) example.com": "[HIDDEN_EMAIL]",
+    }
+    others = ["dated 2015-09-07 12 30 x", "2015-09-07 12 30", "order 4155550132", "part AB12 PART 1234 5678 XY99", "version 10.12.2014"]
+    rows |= {text: text for text in others}
+    texts = spark.createDataFrame([(text,) for text in rows], "text string")
+    found = pii.find_pii(texts, pii.train_pii_model(spark)).select("text", pii.redacted("text", "pii").alias("clean"))
+    assert {r["text"]: r["clean"] for r in found.collect()} == rows
+
+
 def test_quality(table):
     for r in quality.judge_quality(table).collect():
         found = tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"))
@@ -151,6 +172,51 @@ def test_url_model_judges_names_not_domains_or_languages(spark):
         assert sum(right) >= 0.9 * len(right), {r["host"] for r in judged if r["wanted"] == verdict != r["verdict"]}
 
 
+def test_url_model_on_hosts_of_other_kinds(spark):
+    # Well-known sites, some with a spam word inside their name, and made-up spam hosts; none is in the labelled table.
+    hosts = {
+        "allow": """www.bbc.co.uk en.wikipedia.org www.nytimes.com github.com www.lemonde.fr www.spiegel.de elpais.com stackoverflow.com
+            www.nature.com arxiv.org www.sussex.ac.uk www.middlesex.gov diabetes.org www.adidas.com docs.python.org www.toyota.com
+            madrid.es www.nasa.gov ikea.com www.scunthorpe.gov.uk m.weather.com www.zeit.de ebay.com www.theguardian.com www.lequipe.fr
+            www.heise.de www.marca.com archive.org www.who.int developer.mozilla.org www.ox.ac.uk www.ouest-france.fr""".split(),
+        "block": """casino-royal77.com best-slots.net cheapviagra.biz hotsexcams.com superbetting.net freepornvideos.org payday-cash.net
+            buy-replica-watches.com www.onlinepills.org xxxtube.com jackpot-city.net www.casino777.de seo-backlinks.com adserver7.net
+            lottery-winner.org vegas-slots.org cheap-cialis.net sexy-webcams.com betting-tips24.com replicarolex.com""".split(),
+    }
+    pages = spark.createDataFrame([(f"http://{h}/a", v) for v, hs in hosts.items() for h in hs], "url string, wanted string")
+    judged = urls.judge_urls(pages, urls.train_url_model(urls.labelled_urls(spark)), rules=()).collect()
+    right = Counter(r["wanted"] for r in judged if r["verdict"] == r["wanted"])
+    assert right["allow"] >= 0.95 * len(hosts["allow"]) and right["block"] >= 0.7 * len(hosts["block"]), right
+
+
+def test_licences(spark):
+    rows = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "x = 1\n# SPDX-License-Identifier: MPL-2.0\ny = 2": ["MPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may': ["Apache-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "All of our code is available under the LGPLv3.": ["LGPL-3.0"],
+        "Distributed under the terms of the ISC license. Bye": ["ISC"],
+        "Released under the 3-clause BSD license": ["BSD-3-Clause"],
+        "The data are published under CC0.": ["CC0-1.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Text: licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "; ".join(licenses.SENTENCES[s] for s in ("bsd-permitted", "bsd-source", "bsd-binary")): ["BSD-2-Clause"],
+        "; ".join(licenses.SENTENCES[s] for s in ("bsd-source", "bsd-permitted", "bsd-binary")): [],
+        "The driver is licensed under the old rules, no license at all.": [],
+        "We wrote about the MIT license. It was released under pressure.": [],
+    }
+    for name, sentences in licenses.RULES[len(licenses.NAMES) :]:
+        rows["\n\n".join(f"{licenses.SENTENCES[s]}." for s in sentences)] = [name]
+    found = licenses.find_licenses(spark.createDataFrame([(text,) for text in rows], "text string")).collect()
+    assert {r["text"]: r["licenses"] for r in found} == rows
+    assert {r["reusable"] for r in found if r["licenses"] == ["CC-BY-NC-4.0"]} == {False}
+    assert {r["reusable"] for r in found if r["licenses"] == ["GPL-3.0"]} == {True}
+
+
 def test_licences_of_odd_texts(table):
     found = licenses.find_licenses(table.where("doc_id < 10000")).collect()
     assert not any(r["licenses"] for r in found)
