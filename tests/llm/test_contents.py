@@ -140,6 +140,19 @@ def test_mix_meets_targets(table, no_docs):
     assert mixing.words_taken(no_docs).count() == mixing.mix_sources(no_docs).count() == 0
 
 
+@pytest.mark.parametrize(("mix", "column", "expected"), [(mixing.words_taken, "taken", 80)])
+def test_blocks_of_a_mix_are_not_broadcast(spark, mix, column, expected):
+    rows = [(i, "a b c d " * 1250, "web") for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "40m")
+    try:
+        found = mix(table, mixing.MixRules(block_words=1)).groupBy().agg(F.count("*"), F.max(column)).first()
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", before)
+    assert found[0] == expected
+
+
 def test_urls(spark):
     rows = [
         ("http://WWW.Example.com/en/a?x", "www.example.com/en/"), ("x://example.com/en/", "example.com/en/"),
