@@ -140,7 +140,7 @@ def test_mix_meets_targets(table, no_docs):
     assert mixing.words_taken(no_docs).count() == mixing.mix_sources(no_docs).count() == 0
 
 
-@pytest.mark.parametrize(("mix", "column", "expected"), [(mixing.words_taken, "taken", 80)])
+@pytest.mark.parametrize(("mix", "column", "expected"), [(mixing.mix_sources, "block", 600_000), (mixing.words_taken, "taken", 80)])
 def test_blocks_of_a_mix_are_not_broadcast(spark, mix, column, expected):
     rows = [(i, "a b c d " * 1250, "web") for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
