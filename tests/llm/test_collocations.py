@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +63,13 @@ def test_top_and_empty_table(docs, no_docs, texts):
     few = find_collocations(docs.withColumn("n", F.lit("clash")), min_count=3, top=4)
     langs = ["en", "de", None, "xx"]
     assert sorted(map(tuple, few.collect())) == mined([(langs[i % 4], t) for i, t in enumerate(texts)], 3, 4)
+
+
+def test_blocks_of_a_task_are_counted_and_named_together(monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 16)
+    frames = [pd.DataFrame({"lang": "en", "body": ["New \t york   city"] * 20})] * 3
+    counts = pd.concat(collocations._counter(3)(iter(frames)))
+    assert counts["n"].tolist() == [60] * 6
+    every = SimpleNamespace(value=collocations.Filter(np.full(collocations.FILTER_BITS // 8, 255, np.uint8)))
+    names = pd.concat(collocations._namer(3, every)(iter(frames)))
+    assert sorted(names["phrase"]) == ["city", "new", "new york", "new york city", "york", "york city"]
