@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm import collocations
 from wharf.llm.collocations import find_collocations
+from wharf.llm.tables import saved
 
 
 def mined(rows: list[tuple[str | None, str | None]], min_count: int = 10, top: int = 2000) -> list[tuple]:
@@ -73,3 +76,21 @@ def test_blocks_of_a_task_are_counted_and_named_together(monkeypatch):
     every = SimpleNamespace(value=collocations.Filter(np.full(collocations.FILTER_BITS // 8, 255, np.uint8)))
     names = pd.concat(collocations._namer(3, every)(iter(frames)))
     assert sorted(names["phrase"]) == ["city", "new", "new york", "new york city", "york", "york city"]
+
+
+def test_rows_are_moved_no_more_than_needed(spark, docs, monkeypatch):
+    written = []
+
+    def noted(df, name):
+        with redirect_stdout(StringIO()) as plan:
+            df.explain()
+        table = saved(df, name)
+        written.append((name, plan.getvalue().count("Exchange hashpartitioning"), table))
+        return table
+
+    monkeypatch.setattr(collocations, "saved", noted)
+    phrases, _ = collocations.frequent_phrases(docs.select(F.lit("en").alias("lang"), F.col("text").alias("body")).where(F.length("body") > 0))
+    # Counts go through one shuffle, rare phrases included, and nothing is named twice.
+    assert written[0][:2] == ("phrases", 1)
+    first, rest = (table for name, _, table in written if name == "phrases-named")
+    assert 0 < rest.count() == first.where("phrase is null").count() < first.count() == phrases.count()
